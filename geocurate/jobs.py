@@ -358,3 +358,34 @@ def curate_snapshot(spark: SparkSession, tables_dir: str, source: str | None = N
         as_of,
     )
 
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    from geocurate.session import checkpoint_root
+
+    output = f"{warehouse_root(spark)}/{input_tag(tables_dir)}/streams/{name}"
+    # The checkpoint is tied to both the input and the output it has fed.
+    return output, f"{checkpoint_root(spark)}/{input_tag(tables_dir, output)}/{name}"
+
+
+def detect_changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads the run history as a stream until caught up, then returns every flagged run."""
+    from geocurate.sources.layers import table_path
+    from geocurate.streaming.run_history import read_change_flags, run_change_stream
+
+    output, checkpoint = _stream_root(spark, tables_dir, "run_changes")
+    run_change_stream(spark, table_path(tables_dir, "snapshot_manifest"), output, checkpoint).awaitTermination()
+    return read_change_flags(spark, output)
+
+
+def event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads the event layer as a stream until caught up, then returns monthly counts per process."""
+    from geocurate.sources.layers import table_path
+    from geocurate.streaming.event_counts import read_event_counts, run_event_count_stream
+
+    output, checkpoint = _stream_root(spark, tables_dir, "event_counts")
+    run_event_count_stream(spark, table_path(tables_dir, "process_event"), output, checkpoint).awaitTermination()
+    return read_event_counts(spark, output)

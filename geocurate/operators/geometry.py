@@ -22,6 +22,7 @@ from geocurate.functions.geometry import (
     wkb_error,
     wkb_ndims,
 )
+from geocurate.operators.merge import MERGED_ROWS_SQL
 
 
 def audit_invalid_geometry(features: DataFrame) -> DataFrame:
@@ -127,3 +128,24 @@ def geometry_issue_summary(features: DataFrame) -> DataFrame:
     return tagged.groupBy("layer", "issue").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("process_id").alias("n_processes")
     )
+
+
+# Reference statement (DuckDB dialect): dimensions from the ISO WKB type code in either byte order.
+AUDIT_DIMENSIONS_SQL = f"""
+WITH merged AS ({MERGED_ROWS_SQL}),
+header AS (
+    SELECT layer, source_oid, process_id,
+           CASE WHEN octet_length(shape) < 5 THEN NULL
+                WHEN substr(hex(shape), 1, 2) = '01' THEN
+                     ('0x' || substr(hex(shape), 9, 2) || substr(hex(shape), 7, 2)
+                           || substr(hex(shape), 5, 2) || substr(hex(shape), 3, 2))::BIGINT
+                WHEN substr(hex(shape), 1, 2) = '00' THEN ('0x' || substr(hex(shape), 3, 8))::BIGINT
+           END AS code
+    FROM merged WHERE shape IS NOT NULL),
+dims AS (
+    SELECT layer, source_oid, process_id,
+           CASE WHEN code % 1000 BETWEEN 1 AND 7 AND code // 1000 BETWEEN 0 AND 3
+                THEN CASE code // 1000 WHEN 0 THEN 2 WHEN 3 THEN 4 ELSE 3 END END AS ndims
+    FROM header)
+SELECT layer, source_oid, process_id, CAST(ndims AS INTEGER) AS ndims FROM dims WHERE ndims <> 2
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocurate.operators.merge import MERGED_ROWS_SQL
 from geocurate.schemas import ACTIVE_FLAG
 
 
@@ -67,3 +68,36 @@ def inactive_process_summary(features: DataFrame, register: DataFrame) -> DataFr
         F.when(F.col("n_active").isNull(), F.lit("no_active_row")).otherwise(F.lit("active_row_without_type")).alias("reason"),
         "n_rows",
     )
+
+
+# Reference statements (DuckDB dialect) over tables registered by name.
+AUDIT_INACTIVE_SQL = f"""
+WITH merged AS ({MERGED_ROWS_SQL}),
+active AS (SELECT process_id, request_type_id FROM process_register WHERE active_flag = 'S')
+SELECT m.layer, m.source_oid, m.process_id
+FROM merged m LEFT JOIN active a ON m.process_id = a.process_id
+WHERE a.process_id IS NULL OR a.request_type_id IS NULL
+"""
+
+DROP_INACTIVE_SQL = f"""
+WITH merged AS ({MERGED_ROWS_SQL})
+SELECT m.layer, m.source_oid, m.process_id, m.area_ha, m.shape
+FROM merged m
+WHERE m.process_id IS NULL
+   OR m.process_id IN (
+        SELECT process_id FROM process_register WHERE active_flag = 'S'
+        GROUP BY process_id HAVING count(*) = count(request_type_id))
+"""
+
+INACTIVE_PROCESS_SUMMARY_SQL = f"""
+WITH merged AS ({MERGED_ROWS_SQL}),
+active AS (
+    SELECT process_id, count(*) - count(request_type_id) AS n_untyped
+    FROM process_register WHERE active_flag = 'S' GROUP BY process_id)
+SELECT m.process_id,
+       CASE WHEN a.process_id IS NULL THEN 'no_active_row' ELSE 'active_row_without_type' END AS reason,
+       count(*) AS n_rows
+FROM merged m LEFT JOIN active a ON m.process_id = a.process_id
+WHERE m.process_id IS NOT NULL AND (a.process_id IS NULL OR a.n_untyped > 0)
+GROUP BY 1, 2
+"""

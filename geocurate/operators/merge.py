@@ -87,3 +87,13 @@ def _global_rank(spark, features: DataFrame) -> DataFrame:
         .withColumn("object_id", F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_rank", "_part", "_offset")
     )
+
+
+# Reference statement (DuckDB dialect) of the merged rows, over tables registered by name.
+MERGED_ROWS_SQL = """
+SELECT 'active' AS layer, source_oid, process_id, area_ha, shape FROM active_areas
+UNION ALL
+SELECT 'available' AS layer, source_oid, process_id, area_ha, shape FROM available_areas
+UNION ALL
+SELECT 'leased' AS layer, source_oid, process_id, area_ha, shape FROM leased_areas
+"""

@@ -20,3 +20,10 @@ def stamp_metadata(metadata: DataFrame, as_of: dt.date | str | None = None, ids=
     return metadata.withColumn(
         "reference_date", F.when(F.col("id").isin(list(ids)), stamp).otherwise(F.col("reference_date"))
     )
+
+
+# Reference statement (DuckDB dialect) of a stamp dated today.
+STAMP_METADATA_SQL = """
+SELECT id, card, CASE WHEN id IN (1, 6, 7) THEN current_date ELSE reference_date END AS reference_date
+FROM dashboard_metadata
+"""

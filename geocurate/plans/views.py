@@ -76,3 +76,13 @@ def active_map_view(cleaned: DataFrame, register: DataFrame) -> DataFrame:
     return cleaned.where(F.col("process_id").isNotNull()).join(_active_ids(register), "process_id", "left_semi").select(
         "layer", "source_oid", "process_id", "area_ha", "shape"
     )
+
+
+# Reference statement (DuckDB dialect) of the event feed.
+EVENT_VIEW_SQL = """
+SELECT e.process_id, e.event_code, t.event_name, count(*) AS n_events,
+       min(e.event_ts) AS first_event_ts, max(e.event_ts) AS last_event_ts
+FROM process_event e LEFT JOIN event_type t ON t.event_code = e.event_code
+WHERE e.process_id IN (SELECT process_id FROM process_register)
+GROUP BY e.process_id, e.event_code, t.event_name
+"""

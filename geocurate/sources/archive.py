@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocurate.sources.layers import LAYER_ROW_COUNTS_SQL
+
 PARTITION_COLUMNS = ("year", "month", "day", "run_id")
 
 
@@ -45,3 +47,13 @@ def read_archived_layer(spark: SparkSession, archive_root: str, layer: str, run_
         .where(F.col("run_id") == F.lit(run_id))
         .drop(*PARTITION_COLUMNS)
     )
+
+
+# Reference statement (DuckDB dialect) of archiving the latest run: its date parts and row counts.
+ARCHIVED_LAYERS_SQL = f"""
+WITH run AS (SELECT run_id, run_ts FROM snapshot_manifest ORDER BY run_id DESC LIMIT 1),
+counts AS ({LAYER_ROW_COUNTS_SQL})
+SELECT c.layer, r.run_id, strftime(r.run_ts, '%Y') AS year, strftime(r.run_ts, '%m') AS month,
+       strftime(r.run_ts, '%d') AS day, c.n_rows
+FROM counts c CROSS JOIN run r
+"""

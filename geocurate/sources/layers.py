@@ -7,10 +7,11 @@ are checked and cast to their declared types; columns outside the declaration ar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocurate.schemas import DECLARED_SCHEMAS, POLYGON_LAYERS
+from geocurate.schemas import DECLARED_SCHEMAS, POLYGON_LAYERS, SNAPSHOT_LAYERS
 
 
 class LayerLoadError(RuntimeError):
@@ -54,6 +55,22 @@ def read_layer(spark: SparkSession, folder: str, name: str, declared: T.StructTy
     return apply_declared_schema(df, declared if declared is not None else DECLARED_SCHEMAS.get(name), name)
 
 
+def file_stream(reader: DataStreamReader, path: str) -> DataFrame:
+    """A Parquet file stream over a folder; a single-file table streams its folder, filtered to it."""
+    jvm_path = reader._spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(reader._spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
+        return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())
+    return reader.parquet(path)
+
+
 def read_polygon_layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three polygon layers of a snapshot folder, by layer name."""
     return {name: read_layer(spark, folder, name) for name in POLYGON_LAYERS}
+
+
+# Reference statement (DuckDB dialect) of the nine layers' load order and row counts.
+LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS layer, CAST({pos} AS INTEGER) AS position, count(*) AS n_rows FROM {name}"
+    for pos, name in enumerate(SNAPSHOT_LAYERS, start=1)
+)
