@@ -1,9 +1,9 @@
 """Geometry column functions.
 
-Header fields (byte order, dimension count) are read with built-in expressions so they stay inside
-whole-stage code generation. Work that needs topology (validity, repair) or a full decode
-(normalizing byte order, dropping Z and M, equality keys) runs in small Java UDFs over JTS, which
-ships with Spark. The Java source sits next to this module; it is compiled once per Python process
+The byte-order mark is read with a built-in expression. Everything else runs in small Java UDFs
+(over JTS, which ships with Spark, where topology is needed): each is one call over its input, so
+chained steps never copy a shape expression into several places of a plan, and all of them run
+inside whole-stage code generation. The Java source sits next to this module; it is compiled once per Python process
 and added to the session with ``ADD JAR``, which also ships it to every executor.
 """
 
@@ -30,6 +30,7 @@ _UDFS = {
     "geocurate_normalize_wkb": ("Normalize", T.BinaryType()),
     "geocurate_shape_key": ("ShapeKey", T.BinaryType()),
     "geocurate_force_2d": ("Force2D", T.BinaryType()),
+    "geocurate_wkb_ndims": ("NDims", T.IntegerType()),
     "geocurate_validity_reason": ("ValidityReason", T.StringType()),
     "geocurate_make_valid": ("MakeValid", T.BinaryType()),
     "geocurate_make_valid_structure": ("MakeValidStructure", T.BinaryType()),
@@ -116,28 +117,16 @@ def byte_order(shape: Column | str) -> Column:
     return F.when(first == "01", F.lit("little")).when(first == "00", F.lit("big"))
 
 
+# ---------------------------------------------------------------- JVM kernels
+
+
 def wkb_ndims(shape: Column | str) -> Column:
     """Coordinate dimensions from the ISO WKB type code in either byte order: 2, 3 or 4.
 
-    NULL for NULL shapes, shapes shorter than a header, an unknown byte-order mark, or a type code
-    that is not an ISO geometry type.
+    Read from the header alone, so truncated shapes still count. NULL for NULL shapes, shapes
+    shorter than a header, an unknown byte-order mark, or a code that is no ISO geometry type.
     """
-    s = _c(shape)
-    h = F.hex(F.substring(s, 1, 5))
-    little = F.concat(F.substring(h, 9, 2), F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2))
-    big = F.substring(h, 3, 8)
-    code_hex = F.when(F.substring(h, 1, 2) == "01", little).when(F.substring(h, 1, 2) == "00", big)
-    code = F.conv(code_hex, 16, 10).try_cast("long")
-    base = code % 1000
-    thousands = F.floor(code / 1000)
-    readable = (F.length(s) >= 5) & base.between(1, 7) & thousands.between(0, 3)
-    return F.when(
-        readable,
-        F.when(thousands == 0, F.lit(2)).when(thousands == 3, F.lit(4)).otherwise(F.lit(3)),
-    ).cast("int")
-
-
-# ---------------------------------------------------------------- JVM kernels
+    return _call("geocurate_wkb_ndims", shape)
 
 
 def wkb_error(shape: Column | str) -> Column:

@@ -67,12 +67,10 @@ def flatten_geometry(features: DataFrame) -> DataFrame:
     """Drops Z and M from well-formed shapes with 3 or 4 dimensions, flagging them in ``flattened``.
 
     The type, parts, rings and vertex order stay; output is little-endian ISO WKB. NULL, 2D (either
-    byte order) and malformed shapes keep their bytes. Only rows whose header says 3 or 4
-    dimensions reach the decoder.
+    byte order) and malformed shapes keep their bytes. The kernel reads the header first, so only
+    shapes whose type code says 3 or 4 dimensions are decoded.
     """
-    nd = wkb_ndims("shape")
-    flat = F.when(nd > 2, force_2d("shape")).otherwise(F.col("shape"))
-    out = features.withColumn("_flat", flat)
+    out = features.withColumn("_flat", force_2d("shape"))
     return out.withColumn("flattened", F.coalesce(F.col("_flat") != F.col("shape"), F.lit(False))).withColumn(
         "shape", F.col("_flat")
     ).drop("_flat")

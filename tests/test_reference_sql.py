@@ -1,0 +1,78 @@
+"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+import pytest
+
+from geocurate import jobs
+from geocurate.operators.geometry import AUDIT_DIMENSIONS_SQL
+from geocurate.operators.inactive import AUDIT_INACTIVE_SQL, DROP_INACTIVE_SQL, INACTIVE_PROCESS_SUMMARY_SQL
+from geocurate.operators.merge import MERGED_ROWS_SQL
+from geocurate.operators.metadata import STAMP_METADATA_SQL
+from geocurate.operators.snapshots import DETECT_CHANGES_SQL, LOCATE_RUN_DATA_SQL, RESOLVE_LINEAGE_SQL, SNAPSHOT_RUN_SUMMARY_SQL
+from geocurate.plans.views import EVENT_VIEW_SQL
+from geocurate.sources.archive import ARCHIVED_LAYERS_SQL
+from geocurate.sources.layers import LAYER_ROW_COUNTS_SQL
+from geocurate.streaming.event_counts import MONTHLY_EVENT_COUNTS_SQL
+from geocurate.streaming.run_history import CHANGE_FLAGS_SQL
+from tests.conftest import tables
+
+CASES = {
+    "merge_layers": (jobs.merge_layers, MERGED_ROWS_SQL),
+    "audit_inactive": (jobs.audit_inactive, AUDIT_INACTIVE_SQL),
+    "drop_inactive": (jobs.drop_inactive, DROP_INACTIVE_SQL),
+    "inactive_process_summary": (jobs.inactive_process_summary, INACTIVE_PROCESS_SUMMARY_SQL),
+    "audit_dimensions": (jobs.audit_dimensions, AUDIT_DIMENSIONS_SQL),
+    "detect_changes": (jobs.detect_changes, DETECT_CHANGES_SQL),
+    "resolve_lineage": (jobs.resolve_lineage, RESOLVE_LINEAGE_SQL),
+    "locate_run_data": (jobs.locate_run_data, LOCATE_RUN_DATA_SQL),
+    "snapshot_run_summary": (jobs.snapshot_run_summary, SNAPSHOT_RUN_SUMMARY_SQL),
+    "detect_changes_stream": (jobs.detect_changes_stream, CHANGE_FLAGS_SQL),
+    "event_counts_stream": (jobs.event_counts_stream, MONTHLY_EVENT_COUNTS_SQL),
+    "refresh_event_view": (jobs.refresh_event_view, EVENT_VIEW_SQL),
+    "stamp_metadata": (jobs.stamp_metadata, STAMP_METADATA_SQL),
+    "ingest_layers": (jobs.ingest_layers, LAYER_ROW_COUNTS_SQL),
+    "archive_snapshot": (jobs.archive_snapshot, ARCHIVED_LAYERS_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def _duck(folder, sql):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, fresh_warehouse, name, scale):
+    job, sql = CASES[name]
+    folder = tables(scale)
+    df = job(spark, folder)
+    cols, expected = _duck(folder, sql)
+    got = [tuple(_norm(v) for v in row) for row in df.select(*cols).collect()]
+    assert len(got) == len(expected)
+    assert sorted(got, key=_key) == sorted(expected, key=_key)
