@@ -190,3 +190,14 @@ def test_issue_summary_counts(spark):
         "empty": (1, 1),
         "malformed": (1, 0),
     }
+
+
+def test_repair_output_is_the_same_in_every_run(spark):
+    from tests.conftest import tables
+
+    df = spark.read.parquet(f"{tables('sf0.01')}/active_areas.parquet").select("source_oid", "shape")
+    runs = []
+    for parts in (1, 7, 3):
+        out = df.repartition(parts).select("source_oid", G.make_valid("shape").alias("a"), G.make_valid_structure("shape").alias("b"))
+        runs.append(sorted(map(tuple, out.collect())))
+    assert runs[0] == runs[1] == runs[2]
