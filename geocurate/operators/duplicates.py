@@ -24,7 +24,8 @@ def _keyed(features: DataFrame) -> DataFrame:
 
 
 def _complete(df: DataFrame):
-    return F.col("process_id").isNotNull() & F.col("area_ha").isNotNull() & F.col("_shape_key").isNotNull()
+    # The key of a shape is NULL exactly when the shape is, so the test needs no decoding.
+    return F.col("process_id").isNotNull() & F.col("area_ha").isNotNull() & F.col("shape").isNotNull()
 
 
 def audit_duplicates(features: DataFrame) -> DataFrame:
@@ -42,21 +43,17 @@ def audit_duplicates(features: DataFrame) -> DataFrame:
 def drop_duplicates_keep_first(features: DataFrame) -> DataFrame:
     """Keeps the first row of each group with complete keys; rows with a NULL key all stay.
 
-    The rank-1 filter over the window lets Spark insert a partial group limit before the shuffle,
-    so a very large group is cut to one row per map task before it moves. Rows with a NULL key skip
-    the window and its shuffle.
+    One window over one scan: a row with a NULL in its key gets a group of its own (a per-row
+    tag joins the partition key), so it is always first. The rank-1 filter lets Spark cut every
+    group to one row per map task before the shuffle, so even a very large group moves as a
+    handful of rows.
     """
     cols = features.columns
-    keyed = _keyed(features)
-    w = Window.partitionBy(*_KEYS).orderBy("_rank", "source_oid")
-    firsts = (
-        keyed.where(_complete(keyed))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(*cols)
+    keyed = _keyed(features).withColumn(
+        "_solo", F.when(~_complete(features), F.monotonically_increasing_id())
     )
-    rest = keyed.where(~_complete(keyed)).select(*cols)
-    return rest.unionByName(firsts)
+    w = Window.partitionBy(*_KEYS, "_solo").orderBy("_rank", "source_oid")
+    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def duplicate_removals(features: DataFrame) -> DataFrame:

@@ -37,26 +37,39 @@ def usable_process_ids(register: DataFrame) -> DataFrame:
     return active_register_summary(register).where(F.col("n_untyped") == 0).select("process_id")
 
 
+def _match_active(features: DataFrame, right: DataFrame) -> DataFrame:
+    """Left-joins feature rows to one-row-per-id register facts.
+
+    The join key is ``(id, is_null)``: a row with a NULL id gets a key made of its own layer and
+    source id with the flag set, so it can never match (every register key has the flag clear)
+    and NULL-id rows spread over all shuffle partitions instead of piling into one.
+    """
+    key = F.coalesce(F.col("process_id"), F.concat_ws("#", F.col("layer"), F.col("source_oid").cast("string")))
+    left = features.withColumn("_jk", key).withColumn("_jnull", F.col("process_id").isNull())
+    right = right.withColumnRenamed("process_id", "_rk").withColumn("_rnull", F.lit(False))
+    cond = (left["_jk"] == right["_rk"]) & (left["_jnull"] == right["_rnull"])
+    return left.join(right, cond, "left")
+
+
 def audit_inactive(features: DataFrame, register: DataFrame) -> DataFrame:
     """Lines ``layer, source_oid, process_id``: one per (row, active match with NULL type), plus one
-    per row with no active match at all (NULL ids included). Not distinct by design."""
+    per row with no active match at all (NULL ids included). Not distinct by design.
+
+    Each row meets at most one pre-aggregated register row, and its lines are repeated from the
+    counts, so a process with many register rows never multiplies rows through a shuffle.
+    """
     cols = ["layer", "source_oid", "process_id"]
-    summary = active_register_summary(register)
-    keyed = features.where(F.col("process_id").isNotNull()).select(*cols).join(summary, "process_id", "left")
+    joined = _match_active(features.select(*cols), active_register_summary(register))
     lines = F.when(F.col("n_active").isNull(), F.lit(1)).otherwise(F.col("n_untyped")).cast("int")
-    repeated = (
-        keyed.where(lines > 0)
-        .select(*cols, F.explode(F.array_repeat(F.lit(True), lines)).alias("_line"))
-        .select(*cols)
-    )
-    return features.where(F.col("process_id").isNull()).select(*cols).unionByName(repeated)
+    return joined.where(lines > 0).select(*cols, F.explode(F.array_repeat(F.lit(True), lines)).alias("_line")).select(*cols)
 
 
 def drop_inactive(features: DataFrame, register: DataFrame) -> DataFrame:
-    """Keeps rows whose process id is NULL or usable; all columns unchanged."""
+    """Keeps rows whose process id is NULL or usable; all columns unchanged. One pass over rows."""
     cols = features.columns
-    kept = features.where(F.col("process_id").isNotNull()).join(usable_process_ids(register), "process_id", "left_semi")
-    return features.where(F.col("process_id").isNull()).unionByName(kept.select(*cols))
+    usable = usable_process_ids(register).withColumn("_usable", F.lit(True))
+    joined = _match_active(features, usable)
+    return joined.where(F.col("process_id").isNull() | F.col("_usable").isNotNull()).select(*cols)
 
 
 def inactive_process_summary(features: DataFrame, register: DataFrame) -> DataFrame:
