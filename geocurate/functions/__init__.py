@@ -8,6 +8,7 @@ from geocurate.functions.geometry import (
     make_valid,
     make_valid_structure,
     normalize_wkb,
+    num_points,
     shape_area,
     shape_is_valid,
     shape_key,
@@ -26,6 +27,7 @@ __all__ = [
     "make_valid",
     "make_valid_structure",
     "normalize_wkb",
+    "num_points",
     "shape_area",
     "shape_is_valid",
     "shape_key",

@@ -31,6 +31,7 @@ _UDFS = {
     "geocurate_shape_key": ("ShapeKey", T.BinaryType()),
     "geocurate_force_2d": ("Force2D", T.BinaryType()),
     "geocurate_wkb_ndims": ("NDims", T.IntegerType()),
+    "geocurate_num_points": ("NumPoints", T.IntegerType()),
     "geocurate_validity_reason": ("ValidityReason", T.StringType()),
     "geocurate_make_valid": ("MakeValid", T.BinaryType()),
     "geocurate_make_valid_structure": ("MakeValidStructure", T.BinaryType()),
@@ -139,6 +140,11 @@ def is_well_formed(shape: Column | str) -> Column:
     return F.when(_c(shape).isNotNull(), wkb_error(shape).isNull())
 
 
+def num_points(shape: Column | str) -> Column:
+    """Coordinates in a well-formed shape (0 for an empty one); NULL for NULL or malformed bytes."""
+    return _call("geocurate_num_points", shape)
+
+
 def normalize_wkb(shape: Column | str) -> Column:
     """Rewrites well-formed shapes holding any big-endian part as little-endian ISO WKB."""
     return _call("geocurate_normalize_wkb", shape)

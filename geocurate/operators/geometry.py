@@ -18,6 +18,7 @@ from geocurate.functions.geometry import (
     make_valid,
     make_valid_structure,
     normalize_wkb,
+    num_points,
     validity_reason,
     wkb_error,
     wkb_ndims,
@@ -111,9 +112,7 @@ def geometry_issue_summary(features: DataFrame) -> DataFrame:
     well_formed = is_well_formed(shape)
     nd = wkb_ndims(shape)
     reason = validity_reason(shape)
-    # An empty polygon has no rings; an empty multipolygon has no parts: the count after the
-    # header is zero in either byte order.
-    empty = well_formed & (F.hex(F.substring(shape, 6, 4)) == "00000000") & (F.length(shape) == 9)
+    empty = num_points(shape) == 0
     flags = F.array(
         F.when(shape.isNull(), F.lit("null")),
         F.when(shape.isNotNull() & ~well_formed, F.lit("malformed")),

@@ -1,11 +1,10 @@
 """Column statistics of tables: row count, NULL count and distinct values per column.
 
-All columns of a table are measured in one pass: the table is unpivoted into (column, value)
-pairs, with every value rendered to an exact text form (binary as hex, doubles by value with
-negative zero folded to zero, timestamps to the microsecond), and counted with one grouped
-aggregation. Exact distinct counts deduplicate (column, value) pairs first, a shuffle keyed on
-the pair that spreads evenly; the approximate form uses HyperLogLog++ sketches that merge
-map-side.
+All columns of all tables are measured in one pass: the tables are unpivoted into (table,
+column, value) cells, binary values kept as bytes and every other value rendered to an exact text
+form (doubles by value with negative zero folded to zero, timestamps to the microsecond). Exact
+distinct counts group cells by value first (combined map-side, then a shuffle keyed on the value
+that spreads evenly); the approximate form uses HyperLogLog++ sketches that merge map-side.
 """
 
 from __future__ import annotations
@@ -18,69 +17,64 @@ from pyspark.sql import types as T
 
 
 def _value_text(df: DataFrame, name: str) -> Column:
-    """An exact text form of a column's value, equal exactly when the values are equal."""
+    """An exact text form of a non-binary value, equal exactly when the values are equal."""
     kind = df.schema[name].dataType
     c = F.col(f"`{name}`")
-    if isinstance(kind, T.BinaryType):
-        return F.hex(c)
     if isinstance(kind, (T.DoubleType, T.FloatType)):
         folded = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(folded.cast("string"))
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("string") if isinstance(kind, T.TimestampType) else F.date_format(
-            c, "yyyy-MM-dd HH:mm:ss.SSSSSS"
-        )
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(c).cast("string")
     if isinstance(kind, (T.StructType, T.ArrayType, T.MapType)):
         return F.to_json(c)
     return c.cast("string")
 
 
-def _long_form(df: DataFrame) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), _value_text(df, n).alias("value")) for n in df.columns])
-    return df.select(F.inline(pairs))
-
-
-def analyze_table(tables: dict[str, DataFrame]) -> DataFrame:
-    """``layer, column_name, n_rows, n_null, n_distinct`` for every column of every table."""
+def _long_form(tables: dict[str, DataFrame]) -> DataFrame:
+    """``layer, column_name, text, bytes``: one row per table cell, binary cells kept as bytes."""
     parts = []
     for layer, df in tables.items():
-        long = _long_form(df)
-        counts = long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("n_null")
-        )
-        distinct = (
-            long.where(F.col("value").isNotNull())
-            .select("column_name", "value")
-            .distinct()
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("n_distinct"))
-        )
-        parts.append(
-            counts.join(distinct, "column_name", "left").select(
-                F.lit(layer).alias("layer"),
-                "column_name",
-                "n_rows",
-                "n_null",
-                F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
+        cells = []
+        for f in df.schema.fields:
+            is_bin = isinstance(f.dataType, T.BinaryType)
+            cells.append(
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    (F.lit(None).cast("string") if is_bin else _value_text(df, f.name)).alias("text"),
+                    (F.col(f"`{f.name}`") if is_bin else F.lit(None).cast("binary")).alias("bytes"),
+                )
             )
-        )
+        parts.append(df.select(F.lit(layer).alias("layer"), F.inline(F.array(*cells))))
     return reduce(DataFrame.unionByName, parts)
 
 
+def analyze_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """``layer, column_name, n_rows, n_null, n_distinct`` for every column of every table.
+
+    One pass: cells are counted per distinct (column, value) with map-side combining, and the
+    per-value counts are summed per column.
+    """
+    per_value = _long_form(tables).groupBy("layer", "column_name", "text", "bytes").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("text").isNull() & F.col("bytes").isNull()
+    return per_value.groupBy("layer", "column_name").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
+        F.count(F.when(~is_null, F.lit(1))).alias("n_distinct"),
+    )
+
+
 def analyze_table_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """``layer, column_name, n_rows, n_null, approx_distinct`` with HyperLogLog++ distinct counts.
 
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps the error within 5% at
-    five standard deviations.
+    five standard deviations. Sketches merge map-side, so no value is shuffled.
     """
-    parts = []
-    for layer, df in tables.items():
-        long = _long_form(df)
-        parts.append(
-            long.groupBy("column_name").agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("n_null"),
-                F.approx_count_distinct("value", rsd).alias("approx_distinct"),
-            ).select(F.lit(layer).alias("layer"), "column_name", "n_rows", "n_null", "approx_distinct")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    cells = _long_form(tables)
+    is_null = F.col("text").isNull() & F.col("bytes").isNull()
+    # Each column holds either text or bytes, so one binary value per cell suffices.
+    value = F.coalesce(F.col("bytes"), F.col("text").cast("binary"))
+    return cells.groupBy("layer", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(is_null, F.lit(1))).alias("n_null"),
+        F.approx_count_distinct(value, rsd).alias("approx_distinct"),
+    )

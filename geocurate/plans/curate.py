@@ -124,8 +124,8 @@ def curate_changed_snapshot(
 ) -> dict[str, DataFrame]:
     """The full run for a changed snapshot, published as one version.
 
-    Checks schemas, loads the nine layers, merges the polygon layers, writes the four audits and
-    the malformed-shape quarantine, cleans, collects column statistics, refreshes the three views
+    Checks schemas, loads the nine layers, merges the polygon layers, writes the four audit reports
+    and the malformed-shape quarantine, cleans, collects column statistics, refreshes the three views
     and stamps the dashboard dates. Every table is written into a new version folder and all of
     them become visible with one commit, tagged with ``run_id``. If that run already committed in
     full, nothing is recomputed: a rerun returns the published tables.
@@ -146,7 +146,13 @@ def curate_changed_snapshot(
     merged = version.write("features_merged", merge_layers({n: out[n] for n in POLYGON_LAYERS}))
     register = out["process_register"]
     out["features_merged"] = merged
-    out["audit_report"] = version.write("audit_report", audit_report(merged, register))
+    for name, audit in (
+        ("audit_inactive", audit_inactive(merged, register)),
+        ("audit_duplicates", audit_duplicates(merged)),
+        ("audit_invalid_geometry", audit_invalid_geometry(merged)),
+        ("audit_dimensions", audit_dimensions(merged)),
+    ):
+        out[name] = version.write(name, audit)
     out["quarantine"] = version.write("quarantine", malformed_shapes(merged))
     cleaned = version.write("features", clean_features(merged, register))
     out["features"] = cleaned

@@ -57,7 +57,7 @@ def test_scheduled_runs(spark, snapshot):
     assert (first["run_id"], first["changed"], first["data_run_id"]) == (1, True, 1)
     assert first["n_clean_rows"] == expected_clean.count()
     published = wh.current_tables()
-    for name in ("features", "features_merged", "audit_report", "quarantine", "column_statistics", "registry_view", "event_view", "active_map_view", "dashboard_metadata", *SNAPSHOT_LAYERS):
+    for name in ("features", "features_merged", "audit_inactive", "audit_duplicates", "audit_invalid_geometry", "audit_dimensions", "quarantine", "column_statistics", "registry_view", "event_view", "active_map_view", "dashboard_metadata", *SNAPSHOT_LAYERS):
         assert name in published, name
     assert _sorted(wh.read("features")) == _sorted(expected_clean)
     stamped = {r["id"]: r["reference_date"] for r in wh.read("dashboard_metadata").collect()}
