@@ -213,10 +213,10 @@ def archive_snapshot(spark: SparkSession, tables_dir: str, run_id: int | None =
         run = manifest.where(F.col("run_id") == F.lit(run_id)).select("run_id", "run_ts").first()
     root = _archive_root(spark, tables_dir)
     year, month, day = archive.run_date_parts(run["run_ts"])
-    rows = []
-    for name in SNAPSHOT_LAYERS:
-        archive.archive_layer(read_table(spark, tables_dir, name), root, name, run["run_id"], run["run_ts"])
-        rows.append((name, run["run_id"], year, month, day))
+    archive.archive_snapshot_layers(
+        {name: read_table(spark, tables_dir, name) for name in SNAPSHOT_LAYERS}, root, run["run_id"], run["run_ts"]
+    )
+    rows = [(name, run["run_id"], year, month, day) for name in SNAPSHOT_LAYERS]
     schema = "layer string, run_id long, year string, month string, day string"
     written = spark.createDataFrame(rows, schema)
     counts = [
@@ -243,9 +243,8 @@ def ingest_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the nine layers in order and publishes them together; stops at the first failure."""
     warehouse = _warehouse(spark, tables_dir)
     version = warehouse.begin()
-    written = {}
-    for name in SNAPSHOT_LAYERS:
-        written[name] = version.write(name, read_layer(spark, tables_dir, name))
+    layers = {name: read_layer(spark, tables_dir, name) for name in SNAPSHOT_LAYERS}
+    written = version.write_many(layers)
     version.commit()
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -307,18 +306,19 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = _warehouse(spark, tables_dir).begin()
     cleaned = version.write("features", curate.clean_features(merged, register))
     deduplicated = curate.active_areas_deduplicated(merged, register)
-    written = {
-        "registry": version.write(
-            "registry_view",
-            views.registry_view(register, read_table(spark, tables_dir, "process_person"), read_table(spark, tables_dir, "person"), deduplicated),
-        ),
-        "event": version.write(
-            "event_view",
-            views.event_view(read_layer(spark, tables_dir, "process_event"), register, read_table(spark, tables_dir, "event_type")),
-        ),
-        "active_map": version.write("active_map_view", views.active_map_view(cleaned, register)),
-    }
+    stored = version.write_many(
+        {
+            "registry_view": views.registry_view(
+                register, read_table(spark, tables_dir, "process_person"), read_table(spark, tables_dir, "person"), deduplicated
+            ),
+            "event_view": views.event_view(
+                read_layer(spark, tables_dir, "process_event"), register, read_table(spark, tables_dir, "event_type")
+            ),
+            "active_map_view": views.active_map_view(cleaned, register),
+        }
+    )
     version.commit()
+    written = {"registry": stored["registry_view"], "event": stored["event_view"], "active_map": stored["active_map_view"]}
     out = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view"), "n_rows")

@@ -25,7 +25,7 @@ from geocurate.operators.statistics import analyze_table
 from geocurate.plans.publish import Warehouse
 from geocurate.plans.views import active_map_view, event_view, registry_view
 from geocurate.schemas import POLYGON_LAYERS, SNAPSHOT_LAYERS
-from geocurate.sources.archive import archive_layer
+from geocurate.sources.archive import archive_snapshot_layers
 from geocurate.sources.layers import read_layer, read_table
 
 
@@ -140,33 +140,34 @@ def curate_changed_snapshot(
     require_valid_schemas(validate_layer_schemas(spark, {**loaded, **extra}))
 
     version = warehouse.begin()
-    out: dict[str, DataFrame] = {}
-    for name in SNAPSHOT_LAYERS:
-        out[name] = version.write(name, loaded[name])
-    merged = version.write("features_merged", merge_layers({n: out[n] for n in POLYGON_LAYERS}))
+    out: dict[str, DataFrame] = dict(version.write_many({name: loaded[name] for name in SNAPSHOT_LAYERS}))
     register = out["process_register"]
+    merged = version.write("features_merged", merge_layers({n: out[n] for n in POLYGON_LAYERS}))
     out["features_merged"] = merged
-    for name, audit in (
-        ("audit_inactive", audit_inactive(merged, register)),
-        ("audit_duplicates", audit_duplicates(merged)),
-        ("audit_invalid_geometry", audit_invalid_geometry(merged)),
-        ("audit_dimensions", audit_dimensions(merged)),
-    ):
-        out[name] = version.write(name, audit)
-    out["quarantine"] = version.write("quarantine", malformed_shapes(merged))
-    cleaned = version.write("features", clean_features(merged, register))
-    out["features"] = cleaned
-    out["column_statistics"] = version.write(
-        "column_statistics", analyze_table({n: out[n] for n in POLYGON_LAYERS})
-    )
-    out["registry_view"] = version.write(
-        "registry_view", registry_view(register, out["process_person"], out["person"], cleaned)
+    out.update(
+        version.write_many(
+            {
+                "audit_inactive": audit_inactive(merged, register),
+                "audit_duplicates": audit_duplicates(merged),
+                "audit_invalid_geometry": audit_invalid_geometry(merged),
+                "audit_dimensions": audit_dimensions(merged),
+                "quarantine": malformed_shapes(merged),
+                "features": clean_features(merged, register),
+                "column_statistics": analyze_table({n: out[n] for n in POLYGON_LAYERS}),
+            }
+        )
     )
-    out["event_view"] = version.write(
-        "event_view", event_view(out["process_event"], register, extra["event_type"])
+    cleaned = out["features"]
+    out.update(
+        version.write_many(
+            {
+                "registry_view": registry_view(register, out["process_person"], out["person"], cleaned),
+                "event_view": event_view(out["process_event"], register, extra["event_type"]),
+                "active_map_view": active_map_view(cleaned, register),
+                "dashboard_metadata": stamp_metadata(extra["dashboard_metadata"], as_of),
+            }
+        )
     )
-    out["active_map_view"] = version.write("active_map_view", active_map_view(cleaned, register))
-    out["dashboard_metadata"] = version.write("dashboard_metadata", stamp_metadata(extra["dashboard_metadata"], as_of))
     version.commit(run_id=run_id, mode="full")
     return out
 
@@ -206,8 +207,8 @@ def curate_snapshot(
 
     n_clean = None
     if run["changed"]:
-        for name, df in load_snapshot(spark, snapshot_dir).items():
-            archive_layer(df, archive_root, name, run["run_id"], run["run_ts"])
+        if warehouse.find_commit(run["run_id"], mode="full") is None:
+            archive_snapshot_layers(load_snapshot(spark, snapshot_dir), archive_root, run["run_id"], run["run_ts"])
         tables = curate_changed_snapshot(spark, snapshot_dir, warehouse, run["run_id"], as_of)
         n_clean = tables["features"].count()
     version = warehouse.begin()

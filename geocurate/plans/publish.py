@@ -11,6 +11,7 @@ restamps one table still publishes a complete set.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,16 @@ class Version:
         self.tables[name] = path
         return self.warehouse.spark.read.parquet(path)
 
+    def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+        """Writes independent tables as concurrent Spark jobs; fails if any write fails.
+
+        Small tables leave most of a cluster idle while one job runs, so independent writes share
+        it; nothing is published until :meth:`commit`.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, run_id: int | None = None, mode: str = "full") -> dict[str, str]:
         """Publishes the staged tables together with the unchanged tables of the latest commit."""
         tables = {**self.warehouse.current_tables(), **self.tables}

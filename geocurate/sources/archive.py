@@ -38,6 +38,16 @@ def archive_layer(df: DataFrame, archive_root: str, layer: str, run_id: int, run
     return path
 
 
+def archive_snapshot_layers(layers: dict[str, DataFrame], archive_root: str, run_id: int, run_ts, parallelism: int = 4) -> None:
+    """Archives several layers of one run as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(layers)))) as pool:
+        futures = [pool.submit(archive_layer, df, archive_root, name, run_id, run_ts) for name, df in layers.items()]
+        for f in futures:
+            f.result()
+
+
 def read_archived_layer(spark: SparkSession, archive_root: str, layer: str, run_id: int) -> DataFrame:
     """One layer of one archived run, read with partition pruning; partition columns dropped."""
     path = f"{archive_root.rstrip('/')}/{layer}"
