@@ -293,10 +293,7 @@ def refresh_active_map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _publish_one(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
-    version = _warehouse(spark, tables_dir).begin()
-    out = version.write(name, df)
-    version.commit()
-    return out
+    return views.refresh_view(_warehouse(spark, tables_dir), name, df)
 
 
 def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,3 +386,20 @@ def event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     output, checkpoint = _stream_root(spark, tables_dir, "event_counts")
     run_event_count_stream(spark, table_path(tables_dir, "process_event"), output, checkpoint).awaitTermination()
     return read_event_counts(spark, output)
+
+
+# ---------------------------------------------------------------- follow-up reports
+
+
+def register_flag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register rows whose flag differs from S or N only in case or spaces."""
+    from geocurate.plans.reports import register_flag_variants as report
+
+    return report(_register(spark, tables_dir), _merged(spark, tables_dir))
+
+
+def municipality_area_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked and active processes and active area share per municipality."""
+    from geocurate.plans.reports import municipality_area_shares as report
+
+    return report(read_table(spark, tables_dir, "process_municipality"), _register(spark, tables_dir))

@@ -86,3 +86,11 @@ FROM process_event e LEFT JOIN event_type t ON t.event_code = e.event_code
 WHERE e.process_id IN (SELECT process_id FROM process_register)
 GROUP BY e.process_id, e.event_code, t.event_name
 """
+
+
+def refresh_view(warehouse, name: str, view: DataFrame) -> DataFrame:
+    """Recomputes a stored view in full and publishes it as a new version; returns the stored rows."""
+    version = warehouse.begin()
+    stored = version.write(name, view)
+    version.commit()
+    return stored
