@@ -46,14 +46,20 @@ def drop_duplicates_keep_first(features: DataFrame) -> DataFrame:
     One window over one scan: a row with a NULL in its key gets a group of its own (a per-row
     tag joins the partition key), so it is always first. The rank-1 filter lets Spark cut every
     group to one row per map task before the shuffle, so even a very large group moves as a
-    handful of rows.
+    handful of rows. Shapes dominate row size, and for most rows the equality key is the shape's
+    own bytes, so only the key crosses the shuffle; the original bytes travel only where they
+    differ from it and are put back afterwards.
     """
     cols = features.columns
-    keyed = _keyed(features).withColumn(
-        "_solo", F.when(~_complete(features), F.monotonically_increasing_id())
+    keyed = (
+        _keyed(features)
+        .withColumn("_solo", F.when(~_complete(features), F.monotonically_increasing_id()))
+        .withColumn("_own", F.when(F.col("_shape_key") != F.col("shape"), F.col("shape")))
+        .drop("shape")
     )
     w = Window.partitionBy(*_KEYS, "_solo").orderBy("_rank", "source_oid")
-    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
+    firsts = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return firsts.withColumn("shape", F.coalesce(F.col("_own"), F.col("_shape_key"))).select(*cols)
 
 
 def duplicate_removals(features: DataFrame) -> DataFrame:
