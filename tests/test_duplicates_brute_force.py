@@ -50,7 +50,7 @@ def decode(b):
             parts = []
             for _ in range(count(order)):
                 o2, c2 = header()
-                if c2 != code:
+                if c2 != code - 3:
                     raise ValueError
                 parts.append(poly(o2, dims))
             geom = tuple(parts)
