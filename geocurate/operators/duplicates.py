@@ -43,8 +43,9 @@ def audit_duplicates(features: DataFrame) -> DataFrame:
 def drop_duplicates_keep_first(features: DataFrame) -> DataFrame:
     """Keeps the first row of each group with complete keys; rows with a NULL key all stay.
 
-    One window over one scan: a row with a NULL in its key gets a group of its own (a per-row
-    tag joins the partition key), so it is always first. The rank-1 filter lets Spark cut every
+    One window over one scan: a row with a NULL in its key gets a group of its own (its layer and
+    source id, unique per merged row, join the partition key), so it is always first. The tag is
+    deterministic, so a stage recomputed after an executor loss regroups rows identically. The rank-1 filter lets Spark cut every
     group to one row per map task before the shuffle, so even a very large group moves as a
     handful of rows. Shapes dominate row size, and for most rows the equality key is the shape's
     own bytes, so only the key crosses the shuffle; the original bytes travel only where they
@@ -53,7 +54,7 @@ def drop_duplicates_keep_first(features: DataFrame) -> DataFrame:
     cols = features.columns
     keyed = (
         _keyed(features)
-        .withColumn("_solo", F.when(~_complete(features), F.monotonically_increasing_id()))
+        .withColumn("_solo", F.when(~_complete(features), F.struct("layer", "source_oid")))
         .withColumn("_own", F.when(F.col("_shape_key") != F.col("shape"), F.col("shape")))
         .drop("shape")
     )
