@@ -403,3 +403,10 @@ def municipality_area_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geocurate.plans.reports import municipality_area_shares as report
 
     return report(read_table(spark, tables_dir, "process_municipality"), _register(spark, tables_dir))
+
+
+def process_substance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substance codes, names and uses per process, with the process's curation status."""
+    from geocurate.plans.reports import process_substance_summary as report
+
+    return report(read_table(spark, tables_dir, "process_substance"), _register(spark, tables_dir))

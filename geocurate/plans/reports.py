@@ -71,3 +71,29 @@ def municipality_area_shares(process_municipality: DataFrame, register: DataFram
         F.count_distinct(F.when(F.col("_active"), F.col("process_id"))).alias("n_active_processes"),
         F.sum(F.when(F.col("_active"), F.col("area_share_pct"))).alias("active_area_share_pct"),
     )
+
+
+def process_substance_summary(process_substance: DataFrame, register: DataFrame) -> DataFrame:
+    """Per process with substance links: link rows, distinct substance codes, distinct substance
+    names and uses after clean-up (trimmed, inner spaces collapsed, upper-cased), and whether the
+    curation keeps the process as active. Distinct counts shuffle on (process, value) pairs, so a
+    process with many links spreads over tasks."""
+    links = process_substance.where(F.col("process_id").isNotNull()).select(
+        "process_id",
+        "substance_code",
+        F.upper(_clean_text("substance_name")).alias("substance"),
+        F.upper(_clean_text("use_name")).alias("use"),
+    )
+    usable = usable_process_ids(register).withColumn("_active", F.lit(True))
+    return (
+        links.groupBy("process_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_links"),
+            F.count_distinct("substance_code").alias("n_substance_codes"),
+            F.count_distinct("substance").alias("n_substances"),
+            F.count_distinct("use").alias("n_uses"),
+        )
+        .join(usable, "process_id", "left")
+        .select("*", F.coalesce(F.col("_active"), F.lit(False)).alias("is_active"))
+        .drop("_active")
+    )

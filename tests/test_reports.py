@@ -69,3 +69,30 @@ def test_municipality_area_shares(spark):
             assert r["active_area_share_pct"] == pytest.approx(sum(shares))
         else:
             assert r["active_area_share_pct"] is None
+
+
+def test_process_substance_summary(spark):
+    usable = _usable(_read("process_register"))
+
+    def clean(v):
+        return None if v is None else re.sub(r"\s+", " ", v.strip()).upper()
+
+    groups = defaultdict(list)
+    for r in _read("process_substance"):
+        if r["process_id"] is not None:
+            groups[r["process_id"]].append(r)
+    expected = {
+        pid: (
+            len(rows),
+            len({r["substance_code"] for r in rows if r["substance_code"] is not None}),
+            len({clean(r["substance_name"]) for r in rows if r["substance_name"] is not None}),
+            len({clean(r["use_name"]) for r in rows if r["use_name"] is not None}),
+            pid in usable,
+        )
+        for pid, rows in groups.items()
+    }
+    got = {
+        r["process_id"]: (r["n_links"], r["n_substance_codes"], r["n_substances"], r["n_uses"], r["is_active"])
+        for r in jobs.process_substance_summary(spark, tables("odd")).collect()
+    }
+    assert got == expected
