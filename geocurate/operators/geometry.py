@@ -127,7 +127,7 @@ def geometry_issue_summary(features: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB dialect): dimensions from the ISO WKB type code in either byte order.
+# The same result as a DuckDB SQL statement, for tests,: dimensions from the ISO WKB type code in either byte order.
 AUDIT_DIMENSIONS_SQL = f"""
 WITH merged AS ({MERGED_ROWS_SQL}),
 header AS (

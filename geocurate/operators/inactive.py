@@ -83,7 +83,7 @@ def inactive_process_summary(features: DataFrame, register: DataFrame) -> DataFr
     )
 
 
-# Reference statements (DuckDB dialect) over tables registered by name.
+# The same results as DuckDB SQL statements, for tests, over tables registered by name.
 AUDIT_INACTIVE_SQL = f"""
 WITH merged AS ({MERGED_ROWS_SQL}),
 active AS (SELECT process_id, request_type_id FROM process_register WHERE active_flag = 'S')

@@ -89,7 +89,7 @@ def _global_rank(spark, features: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB dialect) of the merged rows, over tables registered by name.
+# The same result as a DuckDB SQL statement, for tests, of the merged rows, over tables registered by name.
 MERGED_ROWS_SQL = """
 SELECT 'active' AS layer, source_oid, process_id, area_ha, shape FROM active_areas
 UNION ALL

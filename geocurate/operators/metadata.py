@@ -22,7 +22,7 @@ def stamp_metadata(metadata: DataFrame, as_of: dt.date | str | None = None, ids=
     )
 
 
-# Reference statement (DuckDB dialect) of a stamp dated today.
+# The same result as a DuckDB SQL statement, for tests, of a stamp dated today.
 STAMP_METADATA_SQL = """
 SELECT id, card, CASE WHEN id IN (1, 6, 7) THEN current_date ELSE reference_date END AS reference_date
 FROM dashboard_metadata

@@ -78,7 +78,7 @@ def active_map_view(cleaned: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement (DuckDB dialect) of the event feed.
+# The same result as a DuckDB SQL statement, for tests, of the event feed.
 EVENT_VIEW_SQL = """
 SELECT e.process_id, e.event_code, t.event_name, count(*) AS n_events,
        min(e.event_ts) AS first_event_ts, max(e.event_ts) AS last_event_ts

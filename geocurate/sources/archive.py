@@ -59,7 +59,7 @@ def read_archived_layer(spark: SparkSession, archive_root: str, layer: str, run_
     )
 
 
-# Reference statement (DuckDB dialect) of archiving the latest run: its date parts and row counts.
+# The same result as a DuckDB SQL statement, for tests, of archiving the latest run: its date parts and row counts.
 ARCHIVED_LAYERS_SQL = f"""
 WITH run AS (SELECT run_id, run_ts FROM snapshot_manifest ORDER BY run_id DESC LIMIT 1),
 counts AS ({LAYER_ROW_COUNTS_SQL})

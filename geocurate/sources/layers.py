@@ -69,7 +69,7 @@ def read_polygon_layers(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return {name: read_layer(spark, folder, name) for name in POLYGON_LAYERS}
 
 
-# Reference statement (DuckDB dialect) of the nine layers' load order and row counts.
+# The same result as a DuckDB SQL statement, for tests, of the nine layers' load order and row counts.
 LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS layer, CAST({pos} AS INTEGER) AS position, count(*) AS n_rows FROM {name}"
     for pos, name in enumerate(SNAPSHOT_LAYERS, start=1)

@@ -56,7 +56,7 @@ def read_event_counts(spark: SparkSession, partial_root: str) -> DataFrame:
     return monthly_event_counts(spark.read.parquet(partial_root))
 
 
-# Reference statement (DuckDB dialect) of the final counts once every event has been read.
+# The same result as a DuckDB SQL statement, for tests, of the final counts once every event has been read.
 MONTHLY_EVENT_COUNTS_SQL = """
 SELECT process_id, CAST(date_trunc('month', event_ts) AS DATE) AS month,
        count(*) AS n_events, count(DISTINCT event_code) AS n_codes

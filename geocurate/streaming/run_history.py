@@ -63,5 +63,5 @@ def read_change_flags(spark: SparkSession, output_root: str) -> DataFrame:
     return spark.read.parquet(output_root).select(*OUTPUT_COLUMNS)
 
 
-# Reference statement (DuckDB dialect) of the final result once every run has been read.
+# The same result as a DuckDB SQL statement, for tests, of the final result once every run has been read.
 CHANGE_FLAGS_SQL = f"SELECT run_id, source, baseline_run_id, changed, data_run_id FROM ({RUN_FLAGS_SQL})"

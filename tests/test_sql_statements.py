@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with DuckDB running the SQL statement of the same result over the same tables."""
 
 import datetime as dt
 import decimal
@@ -68,7 +68,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, fresh_warehouse, name, scale):
+def test_job_matches_sql_statement(spark, fresh_warehouse, name, scale):
     job, sql = CASES[name]
     folder = tables(scale)
     df = job(spark, folder)
