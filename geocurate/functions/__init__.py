@@ -1,6 +1,7 @@
 """Column functions over ISO WKB shapes: native header expressions and JVM geometry kernels."""
 
 from geocurate.functions.geometry import (
+    build_geometry_jar,
     byte_order,
     ensure_geometry_functions,
     force_2d,
@@ -20,6 +21,7 @@ from geocurate.functions.geometry import (
 )
 
 __all__ = [
+    "build_geometry_jar",
     "byte_order",
     "ensure_geometry_functions",
     "force_2d",

@@ -41,6 +41,10 @@ _UDFS = {
     "geocurate_shape_text": ("AsText", T.StringType()),
 }
 
+# Session setting naming a prebuilt kernel jar (for example on shared storage); when unset the
+# kernels are compiled on the driver at first use.
+JAR_CONF = "spark.geocurate.geometryJar"
+
 _lock = threading.Lock()
 _jar_path: str | None = None
 _jar_added_to: set[str] = set()
@@ -58,7 +62,16 @@ def _spark_jars_dir() -> str:
     raise RuntimeError("no Spark jars folder with jts-core found; set SPARK_HOME")
 
 
-def _build_jar() -> str:
+def build_geometry_jar(dest_dir: str | None = None) -> str:
+    """Compiles the Java kernels against Spark's own jars into ``geocurate-geometry.jar``.
+
+    Run it once at deploy time and point ``spark.geocurate.geometryJar`` at the result (copied to
+    shared storage if the driver host changes); returns the jar's path.
+    """
+    return _build_jar(dest_dir)
+
+
+def _build_jar(dest_dir: str | None = None) -> str:
     """Compiles the Java kernels against Spark's own jars and packs them into a jar."""
     jars = _spark_jars_dir()
     classpath = os.pathsep.join(
@@ -69,8 +82,8 @@ def _build_jar() -> str:
     jar_tool = os.path.join(java_home, "bin", "jar") if java_home else shutil.which("jar")
     if not javac or not jar_tool:
         raise RuntimeError("geometry functions need a JDK (javac and jar) on the driver")
-    work = tempfile.mkdtemp(prefix="geocurate-udf-")
-    classes = os.path.join(work, "classes")
+    work = dest_dir or tempfile.mkdtemp(prefix="geocurate-udf-")
+    classes = tempfile.mkdtemp(prefix="classes-", dir=work)
     subprocess.run(
         [javac, "-nowarn", "-d", classes, "-cp", classpath, str(_JAVA_SOURCE)],
         check=True,
@@ -88,11 +101,16 @@ def ensure_geometry_functions(spark: SparkSession | None = None) -> SparkSession
     if spark is None:
         raise RuntimeError("no active Spark session")
     with _lock:
-        if _jar_path is None:
-            _jar_path = _build_jar()
+        prebuilt = spark.conf.get(JAR_CONF, None)
+        if prebuilt:
+            jar = prebuilt
+        else:
+            if _jar_path is None:
+                _jar_path = _build_jar()
+            jar = _jar_path
         app = spark.sparkContext.applicationId
         if app not in _jar_added_to:
-            spark.sql(f"ADD JAR '{_jar_path}'")
+            spark.sql(f"ADD JAR '{jar}'")
             _jar_added_to.add(app)
         if not spark.catalog.functionExists("geocurate_make_valid"):
             for name, (cls, kind) in _UDFS.items():
