@@ -1,6 +1,6 @@
 """Command line: run one job over a snapshot folder.
 
-    spark-submit -m geocurate curate_snapshot /data/snapshot
+    spark-submit --py-files geocurate.zip geocurate/__main__.py curate_snapshot /data/snapshot
     python -m geocurate audit_report /data/snapshot --output /data/reports/audit --show 20
 """
 
