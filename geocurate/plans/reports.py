@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocurate.operators.inactive import usable_process_ids
-from geocurate.schemas import ACTIVE_FLAG
 
 
 def _clean_text(col: str):

@@ -4,7 +4,6 @@ import random
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from geocurate.functions import geometry as G
 from tests.conftest import tables
