@@ -165,12 +165,22 @@ def test_event_stream_counts_late_rows_once(spark, tmp_path):
     events = spark.read.parquet(os.path.join(tables("sf0.01"), "process_event.parquet"))
     src = str(tmp_path / "events")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    halves = events.randomSplit([0.5, 0.5], seed=3)
-    for half in halves:
-        half.coalesce(2).write.mode("append").parquet(src)
-        event_counts.run_event_count_stream(spark, src, out, ckpt).awaitTermination()
-        event_counts.run_event_count_stream(spark, src, out, ckpt).awaitTermination()
+    parts = events.randomSplit([0.3, 0.3, 0.4], seed=3)
+    for part in parts:
+        part.coalesce(2).write.mode("append").parquet(src)
+        event_counts.run_event_count_stream(spark, src, out, ckpt, compact_every=2).awaitTermination()
+        event_counts.run_event_count_stream(spark, src, out, ckpt, compact_every=2).awaitTermination()
     got = event_counts.read_event_counts(spark, out)
     expected = event_counts.monthly_event_counts(event_counts.monthly_partials(events))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.agg(F.sum("n_events")).first()[0] == events.count()
+    latest = event_counts._latest_compaction(spark, out)
+    assert latest is not None
+    # Replaying the compacted batch rebuilds its snapshot from older inputs; counts stay the same.
+    batch = spark.read.parquet(f"{out}/batch_id={latest}")
+    raw = batch.select("process_id", "event_code", F.col("month").cast("timestamp").alias("event_ts"), "n")
+    replay = raw.select("process_id", "event_code", "event_ts", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_x"))
+    replay.drop("_x").write.parquet(str(tmp_path / "replay"))
+    event_counts.process_event_batch(spark.read.parquet(str(tmp_path / "replay")), latest, out, compact_every=2)
+    again = event_counts.read_event_counts(spark, out)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
