@@ -211,6 +211,8 @@ def archive_snapshot(spark: SparkSession, tables_dir: str, run_id: int | None =
         run = manifest.orderBy(F.col("run_id").desc()).select("run_id", "run_ts").first()
     else:
         run = manifest.where(F.col("run_id") == F.lit(run_id)).select("run_id", "run_ts").first()
+    if run is None:
+        raise ValueError(f"run {run_id} is not in the run history of {tables_dir}")
     root = _archive_root(spark, tables_dir)
     year, month, day = archive.run_date_parts(run["run_ts"])
     archive.archive_snapshot_layers(

@@ -201,8 +201,8 @@ def curate_snapshot(
     lineage = resolve_lineage(manifest.where(F.col("source") == F.lit(source)))
     run = lineage.orderBy(F.col("run_ts").desc(), F.col("run_id").desc()).first()
     record_schema = "run_id long, source string, changed boolean, data_run_id long, n_clean_rows long"
-    recorded = warehouse.find_commit(run["run_id"])
-    if recorded is not None and "run_record" in recorded["tables"]:
+    recorded = warehouse.find_commit(run["run_id"], mode="record")
+    if recorded is not None:
         return warehouse.read("run_record", dict(recorded["tables"]))
 
     n_clean = None

@@ -82,6 +82,30 @@ def test_scheduled_runs(spark, snapshot):
     assert wh.current_tables()["features"] != features_path
 
 
+def test_stop_between_curation_and_record(spark, snapshot, monkeypatch):
+    root = tempfile.mkdtemp(prefix="geocurate-wh-")
+    wh = Warehouse(spark, root)
+    arch = os.path.join(root, "archive")
+    runs = [(1, "a", True)]
+    curate.curate_snapshot(spark, snapshot, _manifest(spark, runs), wh, arch, as_of=dt.date(2024, 5, 2))
+    real_commit = Version.commit
+
+    def stop_before_record(self, run_id=None, mode="full"):
+        if mode == "record":
+            raise RuntimeError("stopped")
+        return real_commit(self, run_id, mode)
+
+    runs.append((2, "b", True))
+    monkeypatch.setattr(Version, "commit", stop_before_record)
+    with pytest.raises(RuntimeError):
+        curate.curate_snapshot(spark, snapshot, _manifest(spark, runs), wh, arch, as_of=dt.date(2024, 5, 3))
+    monkeypatch.setattr(Version, "commit", real_commit)
+    n = _commits(spark, wh)
+    again = curate.curate_snapshot(spark, snapshot, _manifest(spark, runs), wh, arch, as_of=dt.date(2024, 5, 3)).first()
+    assert (again["run_id"], again["changed"], again["data_run_id"]) == (2, True, 2)
+    assert _commits(spark, wh) == n + 1
+
+
 def test_restart_after_stop_equals_one_run(spark, snapshot, monkeypatch):
     root = tempfile.mkdtemp(prefix="geocurate-wh-")
     wh = Warehouse(spark, root)
