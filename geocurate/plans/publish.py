@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocurate.session import new_version_id
+from geocurate.session import new_version_id, path_exists
 
 _COMMIT_SCHEMA = (
     "version_id string, committed_at timestamp, run_id long, mode string, tables map<string,string>"
@@ -32,10 +32,9 @@ class Warehouse:
         self.commit_log = f"{self.root}/_commits"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
+        if not path_exists(self.spark, self.commit_log):
             return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
 
     def latest_commit(self):
         """The latest commit row, or None before the first commit."""

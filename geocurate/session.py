@@ -36,3 +36,9 @@ def input_tag(*paths: str) -> str:
 def new_version_id() -> str:
     """A fresh, unique version name for a set of tables written together."""
     return uuid.uuid4().hex
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocurate.operators.snapshots import RUN_FLAGS_SQL, carry_state, resolve_lineage
+from geocurate.session import path_exists
 from geocurate.sources.layers import file_stream
 
 OUTPUT_COLUMNS = ("run_id", "source", "baseline_run_id", "changed", "data_run_id")
 
 
 def _prior_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(state_root)
-    except Exception:
+    if not path_exists(spark, state_root):
         return None
+    states = spark.read.parquet(state_root)
     earlier = states.where(F.col("batch_id") < F.lit(batch_id))
     latest = earlier.groupBy("source").agg(
         F.max_by(F.struct("prior_baseline", "prior_holder"), "batch_id").alias("s")
