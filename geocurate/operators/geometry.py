@@ -98,6 +98,41 @@ def malformed_shapes(features: DataFrame) -> DataFrame:
     )
 
 
+def shape_facts(features: DataFrame) -> DataFrame:
+    """One narrow row per feature with everything the shape audits need, from one decode pass:
+    ``layer, source_oid, process_id, has_shape, n_bytes, ndims, wkb_error, reason``.
+
+    A full run writes this once and derives the invalid-shape, dimension and quarantine reports
+    from it, instead of scanning the wide feature table and checking validity three times.
+    """
+    shape = F.col("shape")
+    return features.select(
+        "layer",
+        "source_oid",
+        "process_id",
+        shape.isNotNull().alias("has_shape"),
+        F.length(shape).cast("int").alias("n_bytes"),
+        wkb_ndims(shape).alias("ndims"),
+        wkb_error(shape).alias("wkb_error"),
+        validity_reason(shape).alias("reason"),
+    )
+
+
+def invalid_from_facts(facts: DataFrame) -> DataFrame:
+    """The invalid-shape report (as :func:`audit_invalid_geometry`) from shape facts."""
+    return facts.where(F.col("has_shape") & F.col("reason").isNotNull()).select("layer", "source_oid", "process_id", "reason")
+
+
+def dimensions_from_facts(facts: DataFrame) -> DataFrame:
+    """The dimension report (as :func:`audit_dimensions`) from shape facts."""
+    return facts.where(F.col("ndims").isNotNull() & (F.col("ndims") != 2)).select("layer", "source_oid", "process_id", "ndims")
+
+
+def malformed_from_facts(facts: DataFrame) -> DataFrame:
+    """The quarantine rows (as :func:`malformed_shapes`) from shape facts."""
+    return facts.where(F.col("has_shape") & F.col("wkb_error").isNotNull()).select("layer", "source_oid", "process_id", "n_bytes")
+
+
 # Shape issues counted per layer, in report order.
 ISSUES = ("null", "malformed", "empty", "invalid", "non_2d", "big_endian")
 

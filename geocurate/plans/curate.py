@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from geocurate.functions.geometry import is_well_formed, validity_reason, wkb_ndims
 from geocurate.operators.duplicates import audit_duplicates, drop_duplicates_keep_first
-from geocurate.operators.geometry import audit_dimensions, audit_invalid_geometry, fix_geometry, malformed_shapes
+from geocurate.operators.geometry import (
+    audit_dimensions,
+    audit_invalid_geometry,
+    dimensions_from_facts,
+    fix_geometry,
+    invalid_from_facts,
+    malformed_from_facts,
+    shape_facts,
+)
 from geocurate.operators.inactive import audit_inactive, drop_inactive
 from geocurate.operators.merge import merge_layers
 from geocurate.operators.metadata import stamp_metadata
@@ -125,7 +133,7 @@ def curate_changed_snapshot(
     """The full run for a changed snapshot, published as one version.
 
     Checks schemas, loads the nine layers, merges the polygon layers, writes the four audit reports
-    and the malformed-shape quarantine, cleans, collects column statistics, refreshes the three views
+    and the malformed-shape quarantine (the shape reports come from one narrow shape-facts pass), cleans, collects column statistics, refreshes the three views
     and stamps the dashboard dates. Every table is written into a new version folder and all of
     them become visible with one commit, tagged with ``run_id``. If that run already committed in
     full, nothing is recomputed: a rerun returns the published tables.
@@ -147,16 +155,24 @@ def curate_changed_snapshot(
     out.update(
         version.write_many(
             {
+                "shape_facts": shape_facts(merged),
                 "audit_inactive": audit_inactive(merged, register),
                 "audit_duplicates": audit_duplicates(merged),
-                "audit_invalid_geometry": audit_invalid_geometry(merged),
-                "audit_dimensions": audit_dimensions(merged),
-                "quarantine": malformed_shapes(merged),
                 "features": clean_features(merged, register),
                 "column_statistics": analyze_table({n: out[n] for n in POLYGON_LAYERS}),
             }
         )
     )
+    facts = out["shape_facts"]
+    out.update(
+        version.write_many(
+            {
+                "audit_invalid_geometry": invalid_from_facts(facts),
+                "audit_dimensions": dimensions_from_facts(facts),
+                "quarantine": malformed_from_facts(facts),
+            }
+        )
+    )
     cleaned = out["features"]
     out.update(
         version.write_many(

@@ -208,3 +208,23 @@ def test_event_stream_counts_late_rows_once(spark, tmp_path):
     event_counts.process_event_batch(spark.read.parquet(str(tmp_path / "replay")), latest, out, compact_every=2)
     again = event_counts.read_event_counts(spark, out)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_published_audits_equal_the_audit_operators(spark, snapshot):
+    from geocurate.operators import duplicates, geometry, inactive
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="geocurate-wh-"))
+    out = curate.curate_changed_snapshot(spark, snapshot, wh, run_id=3, as_of=dt.date(2024, 1, 2))
+    merged = jobs._merged(spark, snapshot)
+    register = jobs._register(spark, snapshot)
+    expected = {
+        "audit_inactive": inactive.audit_inactive(merged, register),
+        "audit_duplicates": duplicates.audit_duplicates(merged),
+        "audit_invalid_geometry": geometry.audit_invalid_geometry(merged),
+        "audit_dimensions": geometry.audit_dimensions(merged),
+        "quarantine": geometry.malformed_shapes(merged),
+    }
+    for name, df in expected.items():
+        got = wh.read(name)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.select(*got.columns).collect())), name
+    assert out["audit_invalid_geometry"].count() > 0 and out["audit_dimensions"].count() > 0
