@@ -304,11 +304,12 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = _merged(spark, tables_dir)
     version = _warehouse(spark, tables_dir).begin()
     cleaned = version.write("features", curate.clean_features(merged, register))
-    deduplicated = curate.active_areas_deduplicated(merged, register)
+    # Repair and flattening keep rows, ids and areas, so the stored cleaned table stands in for
+    # the deduplicated rows the registry feed counts.
     stored = version.write_many(
         {
             "registry_view": views.registry_view(
-                register, read_table(spark, tables_dir, "process_person"), read_table(spark, tables_dir, "person"), deduplicated
+                register, read_table(spark, tables_dir, "process_person"), read_table(spark, tables_dir, "person"), cleaned
             ),
             "event_view": views.event_view(
                 read_layer(spark, tables_dir, "process_event"), register, read_table(spark, tables_dir, "event_type")

@@ -77,12 +77,15 @@ def test_registry_view(spark, fresh_warehouse, deduplicated):
             len(features.get(pid, [])),
             sum(areas) if areas else None,
         )
-    got = {r["process_id"]: r for r in jobs.refresh_registry_view(spark, tables("odd")).collect()}
-    assert set(got) == set(expected)
-    for pid, (is_active, n_persons, n_features, total) in expected.items():
-        g = got[pid]
-        assert (g["is_active"], g["n_persons"], g["n_features"]) == (is_active, n_persons, n_features), pid
-        assert g["total_area_ha"] == (pytest.approx(total) if total is not None else None)
+    jobs.refresh_views(spark, tables("odd"))
+    together = jobs._warehouse(spark, tables("odd")).read("registry_view")
+    for view in (jobs.refresh_registry_view(spark, tables("odd")), together):
+        got = {r["process_id"]: r for r in view.collect()}
+        assert set(got) == set(expected)
+        for pid, (is_active, n_persons, n_features, total) in expected.items():
+            g = got[pid]
+            assert (g["is_active"], g["n_persons"], g["n_features"]) == (is_active, n_persons, n_features), pid
+            assert g["total_area_ha"] == (pytest.approx(total) if total is not None else None)
 
 
 def test_active_map_view_rows(spark, fresh_warehouse, deduplicated):
