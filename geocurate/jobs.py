@@ -188,6 +188,11 @@ def fingerprint_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def snapshot_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 of every Parquet file delivered in the snapshot folder, as a sidecar digest would hold."""
+    return snapshots.file_digests(spark, tables_dir, "*.parquet")
+
+
 def detect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.detect_changes(_manifest(spark, tables_dir)).select("run_id", "source", "baseline_run_id", "changed")
 

@@ -171,3 +171,16 @@ def test_schema_check_flags_missing_and_mistyped(spark):
     assert not any(layer == "process_event" for layer, _, _ in bad_rows)
     with pytest.raises(schema_check.SchemaMismatch):
         schema_check.require_valid_schemas(report)
+
+
+def test_file_digests_match_hashlib(spark, tmp_path):
+    import hashlib
+
+    # Made-up file contents for the test.
+    contents = {"a.parquet": b"first", "b.parquet": b"", "c.txt": b"skipped", "sub/d.parquet": b"\x00\x01" * 1000}
+    for name, data in contents.items():
+        target = tmp_path / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(data)
+    got = {r["path"].rsplit(str(tmp_path), 1)[1].lstrip("/"): (r["n_bytes"], r["sha256"]) for r in snapshots.file_digests(spark, str(tmp_path), "*.parquet").collect()}
+    assert got == {n: (len(d), hashlib.sha256(d).hexdigest()) for n, d in contents.items() if n.endswith(".parquet")}
