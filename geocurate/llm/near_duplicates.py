@@ -200,9 +200,10 @@ def near_duplicates(
         .select("class_id", "text_hash", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("tile")),
         "tiles",
     )
+    # The tiles grow with the corpus, so they are never broadcast, however small they are now.
     links = (
         source.withColumnRenamed("doc_id", "class_id")
-        .join(tiles, ["class_id", "text_hash"])
+        .join(tiles.hint("merge"), ["class_id", "text_hash"])
         .select("tile", "class_id", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "class_id")
