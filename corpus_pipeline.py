@@ -46,7 +46,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti")
+    return docs.join(stored(dropped.select("doc_id"), "dropped").hint("merge"), "doc_id", "left_anti")
 
 
 STAGES = [

@@ -119,7 +119,8 @@ def find_contamination(
     )
 
     same_row = source["doc_id"].eqNullSafe(candidates["doc_id"]) & (source["text_hash"] == candidates["text_hash"])
-    # The words are bound to a variable, so that they are cut once for all candidates of a text.
+    # Candidates grow with the corpus, so they are never broadcast, however few they are now. The
+    # words are bound to a variable, so that they are cut once for all candidates of a text.
     confirmed = F.transform(
         F.array(words(F.col("text"))),
         lambda own: F.filter(
@@ -127,7 +128,7 @@ def find_contamination(
         ),
     )[0]
     confirmed = stored(
-        source.join(candidates, same_row)
+        source.join(candidates.hint("merge"), same_row)
         .select(source["doc_id"], source["text_hash"], F.array_sort(confirmed).alias("places"))
         .where("size(places) > 0")
         .dropDuplicates(["doc_id", "text_hash"]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocurate.llm.storage import small_side, stored
+from geocurate.llm.storage import stored
 
 WINDOW_LINES = 3
 # A line ends at a line feed, or within it at the end of a sentence. The ends stay with the lines.
@@ -45,7 +45,8 @@ def remove_repeated_lines(
     as one document.
 
     Only the hashes of windows are shuffled to find the repeated ones. A second pass takes these
-    windows' places, and texts meet only the ranges to cut out of them.
+    windows' places, and texts meet only the ranges to cut out of them. All these tables grow with
+    the corpus, so none is broadcast.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     counts = _windows(source, window_characters).groupBy("hash").agg(F.count("*").alias("n"))
@@ -53,7 +54,7 @@ def remove_repeated_lines(
     places = stored(
         _windows(source, window_characters)
         .select("hash", "second_hash", F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "place").alias("at"))
-        .join(small_side(repeated), "hash"),
+        .join(repeated.hint("merge"), "hash"),
         "window-places",
     )
     firsts = stored(places.groupBy("hash", "second_hash").agg(F.min("at").alias("first")), "first-windows")
@@ -85,6 +86,6 @@ def remove_repeated_lines(
     shortened = F.when(F.col("_cuts").isNull(), text).otherwise(F.transform(F.array(lines(text)), kept)[0])
     removed = F.coalesce(F.aggregate("_cuts", F.lit(0), lambda n, cut: n + cut["end"] - cut["first"]), F.lit(0))
     docs = docs.drop("removed_lines")
-    joined = docs.join(cuts, F.col(f"`{id_column}`").eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash")), "left")
+    joined = docs.join(cuts.hint("merge"), F.col(f"`{id_column}`").eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash")), "left")
     columns = [shortened.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, removed.alias("removed_lines"))
