@@ -27,6 +27,7 @@ _NO_PIECE = "
 # How far below the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 KNOWN_WORDS = 300_000
+_NEVER = float("-inf")
 
 
 class Pieces:
@@ -50,61 +51,78 @@ class Pieces:
         if len(self.byte_ids) != 256:
             raise ValueError(f"{path} has no piece for every byte, so unknown characters would be lost")
         self.automaton.make_automaton()
+        self.characters = frozenset(p for p in self.automaton.keys() if len(p) == 1)
         self.unknown = min(scores) - UNKNOWN_PENALTY
         # Words can be encoded one by one if no piece reaches from one into the next.
         words = re.compile(r" *[^ \n]+|\n+| +")
         apart = all(len(words.findall(p.replace(SPACE, " "))) == 1 for p in self.automaton.keys())
         self.words = words if apart else re.compile(r"(?s).+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _KnownWords(self.best_pieces)
 
     def best_pieces(self, word: str) -> tuple[int, ...]:
         """The pieces of the highest total score; of equal ones, those with the longest last piece.
 
-        A character that no piece covers becomes one piece for each of its bytes.
+        A character that is no piece may also become one piece for each of its bytes, at the score
+        ``unknown``, which is below that of every piece.
         """
         marked, n = word.replace(SPACE, _NO_PIECE).replace(" ", SPACE), len(word)
-        score, size, piece = [float("-inf")] * (n + 1), [1] * (n + 1), [-1] * (n + 1)
-        score[0], done, unknown = 0.0, 0, self.unknown
-        for last, (length, own, index) in self.automaton.iter(marked):
-            while done < last:
-                done += 1
-                if score[done - 1] + unknown > score[done]:
-                    score[done], size[done], piece[done] = score[done - 1] + unknown, 1, -1
-            total = score[last + 1 - length] + own
-            if total > score[last + 1]:
-                score[last + 1], size[last + 1], piece[last + 1] = total, length, index
-        while done < n:
-            done += 1
-            if score[done - 1] + unknown > score[done]:
-                score[done], size[done], piece[done] = score[done - 1] + unknown, 1, -1
+        # Entry i is for the characters up to i; the last one, at -1, is for none.
+        score: list[float] = [_NEVER] * n + [0.0]
+        last_piece: list[tuple[int, float, int] | None] = [None] * n
+        matches = self.automaton.iter(marked)
+        if self.characters.issuperset(marked):
+            for last, piece in matches:
+                total = score[last - piece[0]] + piece[1]
+                if total > score[last]:
+                    score[last], last_piece[last] = total, piece
+        else:
+            ending: list[list[tuple[int, float, int]]] = [[] for _ in range(n)]
+            for last, piece in matches:
+                ending[last].append(piece)
+            for last, pieces in enumerate(ending):
+                for piece in pieces:
+                    total = score[last - piece[0]] + piece[1]
+                    if total > score[last]:
+                        score[last], last_piece[last] = total, piece
+                if marked[last] not in self.characters and score[last - 1] + self.unknown > score[last]:
+                    score[last], last_piece[last] = score[last - 1] + self.unknown, None
         found: list[int] = []
-        while n:
-            if piece[n] >= 0:
-                found.append(piece[n])
+        last = n - 1
+        while last >= 0:
+            piece = last_piece[last]
+            if piece is None:
+                found.extend(self.byte_ids[b] for b in reversed(word[last].encode()))
+                last -= 1
             else:
-                found.extend(self.byte_ids[b] for b in reversed(word[n - 1].encode()))
-            n -= size[n]
+                found.append(piece[2])
+                last -= piece[0]
         return tuple(reversed(found))
 
     def encode(self, text: str) -> array:
         """Piece ids of a text, which gets a space in front as words inside it have."""
-        known, found = self.known, []
-        for word in self.words.findall(" " + text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.best_pieces(word)
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                if len(word) < 64:
-                    known[word] = ids
-            found.append(ids)
-        return array("i", chain.from_iterable(found))
+        return array("i", chain.from_iterable(map(self.known.__getitem__, self.words.findall(" " + text))))
 
     def decode(self, ids: list[int]) -> str:
         """The text that :meth:`encode` had."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+class _KnownWords(dict):
+    """Pieces of recent words; between KNOWN_WORDS and twice as many are kept."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word) or self.encode(word)
+        if len(word) < 64:
+            if len(self) >= KNOWN_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> Pieces:
     return Pieces(path)

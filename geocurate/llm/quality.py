@@ -18,7 +18,8 @@ from geocurate.llm.storage import schema_with
 from geocurate.llm.text_arrays import WHITE_SPACE, Texts, slices, trigram_buckets, word_hashes, word_spans
 
 POOR, GOOD, ABSTAIN = 0, 1, 2
-LABELLERS = ("symbols", "capitals", "repeated words", "exclamation marks", "words without letters", "word length")
+# All but the last vote POOR or abstain; the last votes GOOD or abstains.
+LABELLERS = ("symbols", "capitals", "repeated words", "exclamation marks", "words without letters", "long words", "plain prose")
 BUCKET_BITS = 14
 # The last bucket holds the share of words that repeat the word before them.
 BUCKETS = (1 << BUCKET_BITS) + 1
@@ -65,28 +66,29 @@ def votes(texts: Texts) -> np.ndarray:
         (_per_row(letters[ends] == letters[starts], rows) / words, 0.05, 0.2),
         (visible / words, 12, 25),
     )
-    found = np.full((len(texts), len(measures)), ABSTAIN, dtype=np.int64)
+    found = np.full((len(texts), len(LABELLERS)), ABSTAIN, dtype=np.int64)
+    plain = np.diff(rows) > 0
     for i, (share, good, poor) in enumerate(measures):
-        found[share <= good, i] = GOOD
         found[share >= poor, i] = POOR
-    found[np.diff(rows) == 0] = ABSTAIN
+        plain &= share <= good
+    found[plain, -1] = GOOD
     return found
 
 
-def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Chance that documents with each vote pattern are good.
 
     ``patterns`` has a row of votes for each distinct pattern, ``counts`` how many documents have it.
-    Each labeller has its own chance of each vote on good and on poor documents; these chances and
-    the share of good documents are estimated in turn with the labels.
+    Each labeller is right with its own chance whenever it votes. These chances are estimated in turn
+    with the labels. A labeller counts as better than a guess, which settles which side is which, and
+    neither side is presumed to be more common, so a rare fault that only one labeller sees counts.
     """
-    chosen = np.stack([patterns == vote for vote in (POOR, GOOD, ABSTAIN)], axis=2).astype(float)
-    good = np.where((patterns == POOR).any(axis=1), 0.2, 0.95)
+    signs = (patterns == GOOD).astype(float) - (patterns == POOR)
+    good = np.where((patterns == POOR).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
-        log_odds = np.log((counts @ good + 1) / (counts @ (1 - good) + 1))
-        for side, sign in ((good, 1), (1 - good, -1)):
-            seen = np.einsum("p,plv->lv", counts * side, chosen) + 0.1
-            log_odds = log_odds + sign * np.einsum("plv,lv->p", chosen, np.log(seen / seen.sum(axis=1, keepdims=True)))
+        right = counts @ np.where(signs > 0, good[:, None], np.where(signs < 0, 1 - good[:, None], 0))
+        accuracy = np.clip((right + 9) / (counts @ np.abs(signs) + 10), 0.6, 0.999)
+        log_odds = signs @ np.log(accuracy / (1 - accuracy))
         good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return good
 
@@ -122,7 +124,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_scorer(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.ndarray, rounds: int = 150) -> np.ndarray:
+def fit_scorer(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Logistic regression on sparse rows with soft labels; the last weight is the bias."""
     weights, seen = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(rounds):
@@ -149,10 +151,10 @@ def _scores(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 4000) -> DataFrame:
+def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 3000) -> DataFrame:
     """Adds quality_score (0 to 1) to every row of ``docs``; a score of 0.5 or more means good.
 
-    The votes of all documents are counted by pattern (3**6 at most), which is all that the label
+    The votes of all documents are counted by pattern (3**7 at most), which is all that the label
     model needs. The scorer is then trained on about ``training_rows`` documents, chosen by a hash
     of the whole row, and applied to all. A text that is null or only white space scores 0. An
     input column of the same name as the score is replaced; all others stay as they are.
