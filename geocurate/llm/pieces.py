@@ -6,6 +6,7 @@ pieces that end there, the longest first, and each may improve the best score of
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -143,9 +144,13 @@ def _added(
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, convert(pieces, part.column(source))], [*part.schema.names, target]
-                )
+                # The many known words hold no cycles, and looking for some takes a third of the time.
+                gc.disable()
+                try:
+                    added = convert(pieces, part.column(source))
+                finally:
+                    gc.enable()
+                yield pa.RecordBatch.from_arrays([*part.columns, added], [*part.schema.names, target])
 
     return run
 
