@@ -250,8 +250,8 @@ def ingest_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the nine layers in order and publishes them together; stops at the first failure."""
     warehouse = _warehouse(spark, tables_dir)
     version = warehouse.begin()
-    layers = {name: read_layer(spark, tables_dir, name) for name in SNAPSHOT_LAYERS}
-    written = version.write_many(layers)
+    # One after the other, so that no layer starts after one that fails.
+    written = {name: version.write(name, read_layer(spark, tables_dir, name)) for name in SNAPSHOT_LAYERS}
     version.commit()
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -295,7 +295,7 @@ def refresh_event_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_active_map_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = views.active_map_view(_cleaned(spark, tables_dir), _register(spark, tables_dir))
+    view = views.active_map_view(_cleaned(spark, tables_dir))
     return _publish_one(spark, tables_dir, "active_map_view", view)
 
 
@@ -319,10 +319,12 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
             "event_view": views.event_view(
                 read_layer(spark, tables_dir, "process_event"), register, read_table(spark, tables_dir, "event_type")
             ),
-            "active_map_view": views.active_map_view(cleaned, register),
+            "active_map_view": views.active_map_view(cleaned),
         }
     )
     version.commit()
+    for name, df in stored.items():
+        df.createOrReplaceTempView(name)
     written = {"registry": stored["registry_view"], "event": stored["event_view"], "active_map": stored["active_map_view"]}
     out = None
     for name, df in written.items():

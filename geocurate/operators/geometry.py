@@ -78,9 +78,13 @@ def flatten_geometry(features: DataFrame) -> DataFrame:
 
 
 def fix_geometry(features: DataFrame) -> DataFrame:
-    """Repair by the default method, then drop Z and M: the geometry step of a curation run."""
+    """Valid shapes of X and Y only: the geometry step of a curation run.
+
+    Z and M go first. Validity and repair look at X and Y alone, and a repaired shape may be a line
+    or a collection, which :func:`flatten_geometry` leaves as it is.
+    """
     cols = features.columns
-    return flatten_geometry(repair_geometry(features).drop("repaired")).select(*cols)
+    return repair_geometry(flatten_geometry(features).drop("flattened")).select(*cols)
 
 
 def normalize_shapes(features: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocurate.schemas import FEATURE_COLUMNS, POLYGON_LAYER_LABELS, POLYGON_LAYER_RANKS
@@ -33,59 +33,33 @@ def merge_layers(layers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def assign_object_ids(features: DataFrame) -> DataFrame:
-    """Adds ``object_id``: unique, non-null, ordered like (layer rank, source_oid), deterministic.
+def assign_object_ids(features: DataFrame, ranges: int = 64) -> DataFrame:
+    """Adds ``object_id``: the row's position in the order of (layer rank, source_oid), from 0.
 
-    The id packs the layer rank above the source id: ``rank_base + (source_oid - min_oid)``, where
-    each layer's base sits past the previous layer's id span. Only the per-layer minimum and
-    maximum of ``source_oid`` are computed (three rows reach the driver), so ids depend on values
-    alone, never on partitioning. If the spans cannot fit in 63 bits the ids fall back to the exact
-    global rank, computed from a range-partitioned sort with per-partition offsets.
+    Percentiles of the ids of each layer cut the order into ranges, ``ranges`` in each layer. Rows are
+    numbered within their range, and a range starts where the rows before it end. The cuts are fixed
+    numbers in both passes and only balance the work: the ids are the same for any cuts and any
+    partitioning. A bound and a count per range reach the driver.
     """
-    spark = features.sparkSession
-    bounds = {
-        r["layer"]: (r["lo"], r["hi"])
-        for r in features.groupBy("layer").agg(F.min("source_oid").alias("lo"), F.max("source_oid").alias("hi")).collect()
-    }
-    base = 0
-    bases = {}
-    fits = True
-    for label in POLYGON_LAYER_RANKS:
-        lo, hi = bounds.get(label, (None, None))
-        if lo is None:
-            continue
-        bases[label] = (base, lo)
-        base += hi - lo + 1
-        if base >= 2**63:
-            fits = False
-            break
-    if fits:
-        expr = None
-        for label, (b, lo) in bases.items():
-            value = F.lit(b).cast("long") + (F.col("source_oid") - F.lit(lo).cast("long"))
-            expr = (F if expr is None else expr).when(F.col("layer") == label, value)
-        return features.withColumn("object_id", expr if expr is not None else F.lit(None).cast("long"))
-    return _global_rank(spark, features)
-
-
-def _global_rank(spark, features: DataFrame) -> DataFrame:
-    """Exact 0-based position in (rank, source_oid) order without a single-partition window."""
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranked = features.withColumn("_rank", layer_rank()).repartitionByRange(n_parts, "_rank", "source_oid")
-    ranked = ranked.withColumn("_part", F.spark_partition_id())
-    sizes = sorted((r["_part"], r["n"]) for r in ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for part, n in sizes:
-        offsets.append((part, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("_part").orderBy("_rank", "source_oid")
+    ranked = features.withColumn("_rank", layer_rank())
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = {r["_rank"]: sorted(set(r["cuts"] or [])) for r in ranked.groupBy("_rank").agg(F.percentile_approx("source_oid", shares).alias("cuts")).collect()}
+    place = F.lit(0)
+    for rank, bounds in cuts.items():
+        if bounds:
+            below = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b <= F.col("source_oid")))
+            place = F.when(F.col("_rank") == rank, below).otherwise(place)
+    dealt = ranked.withColumn("_range", F.coalesce(F.col("_rank"), F.lit(0)) * ranges + place)
+    starts, total = [], 0
+    for row in sorted(dealt.groupBy("_range").count().collect()):
+        starts.append((row["_range"], total))
+        total += row["count"]
+    offsets = F.broadcast(features.sparkSession.createDataFrame(starts, "_range int, _start long"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy("source_oid"))
     return (
-        ranked.join(F.broadcast(offset_df), "_part")
-        .withColumn("object_id", F.col("_offset") + F.row_number().over(w) - 1)
-        .drop("_rank", "_part", "_offset")
+        dealt.withColumn("_number", number)
+        .join(offsets, "_range")
+        .select(*features.columns, (F.col("_start") + F.col("_number") - 1).alias("object_id"))
     )
 
 

@@ -48,6 +48,13 @@ def _long_form(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_empty_tables(found: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Adds a row of zeros for each column of a table without rows."""
+    names = [(layer, column) for layer, df in tables.items() for column in df.columns]
+    columns = found.sparkSession.createDataFrame(names, "layer string, column_name string")
+    return columns.join(found, ["layer", "column_name"], "left").fillna(0)
+
+
 def analyze_table(tables: dict[str, DataFrame]) -> DataFrame:
     """``layer, column_name, n_rows, n_null, n_distinct`` for every column of every table.
 
@@ -56,11 +63,12 @@ def analyze_table(tables: dict[str, DataFrame]) -> DataFrame:
     """
     per_value = _long_form(tables).groupBy("layer", "column_name", "text", "bytes").agg(F.count(F.lit(1)).alias("n"))
     is_null = F.col("text").isNull() & F.col("bytes").isNull()
-    return per_value.groupBy("layer", "column_name").agg(
+    found = per_value.groupBy("layer", "column_name").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
         F.count(F.when(~is_null, F.lit(1))).alias("n_distinct"),
     )
+    return _with_empty_tables(found, tables)
 
 
 def analyze_table_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
@@ -73,8 +81,9 @@ def analyze_table_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> Dat
     is_null = F.col("text").isNull() & F.col("bytes").isNull()
     # Each column holds either text or bytes, so one binary value per cell suffices.
     value = F.coalesce(F.col("bytes"), F.col("text").cast("binary"))
-    return cells.groupBy("layer", "column_name").agg(
+    found = cells.groupBy("layer", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(is_null, F.lit(1))).alias("n_null"),
         F.approx_count_distinct(value, rsd).alias("approx_distinct"),
     )
+    return _with_empty_tables(found, tables)

@@ -33,8 +33,8 @@ from geocurate.operators.statistics import analyze_table
 from geocurate.plans.publish import Warehouse
 from geocurate.plans.views import active_map_view, event_view, registry_view
 from geocurate.schemas import POLYGON_LAYERS, SNAPSHOT_LAYERS
-from geocurate.sources.archive import archive_snapshot_layers
-from geocurate.sources.layers import read_layer, read_table
+from geocurate.sources.archive import archive_snapshot_layers, find_archived_layer
+from geocurate.sources.layers import load_stored_layer, read_layer, read_table
 
 
 def active_areas_deduplicated(merged: DataFrame, register: DataFrame) -> DataFrame:
@@ -143,9 +143,11 @@ def curate_changed_snapshot(
         if done is not None:
             return {name: warehouse.read(name, dict(done["tables"])) for name in done["tables"]}
 
-    loaded = load_snapshot(spark, snapshot_dir)
+    layers = {name: load_stored_layer(spark, snapshot_dir, name) for name in SNAPSHOT_LAYERS}
     extra = {"dashboard_metadata": _current_metadata(spark, snapshot_dir, warehouse), "event_type": read_table(spark, snapshot_dir, "event_type")}
-    require_valid_schemas(validate_layer_schemas(spark, {**loaded, **extra}))
+    # The columns are checked as stored: reading with declared types would hide a wrong type.
+    require_valid_schemas(validate_layer_schemas(spark, {**layers, **extra}))
+    loaded = load_snapshot(spark, snapshot_dir)
 
     version = warehouse.begin()
     out: dict[str, DataFrame] = dict(version.write_many({name: loaded[name] for name in SNAPSHOT_LAYERS}))
@@ -179,12 +181,15 @@ def curate_changed_snapshot(
             {
                 "registry_view": registry_view(register, out["process_person"], out["person"], cleaned),
                 "event_view": event_view(out["process_event"], register, extra["event_type"]),
-                "active_map_view": active_map_view(cleaned, register),
+                "active_map_view": active_map_view(cleaned),
                 "dashboard_metadata": stamp_metadata(extra["dashboard_metadata"], as_of),
             }
         )
     )
-    version.commit(run_id=run_id, mode="full")
+    published = version.commit(run_id=run_id, mode="full")
+    if published != version.tables:
+        # Another attempt at this run has committed first.
+        return {name: warehouse.read(name, published) for name in published}
     return out
 
 
@@ -209,8 +214,9 @@ def curate_snapshot(
 
     The run is the source's latest by (run_ts, run_id); its change flag and data pointer come from
     the run history. A changed run archives its layers and curates in full; an unchanged run keeps
-    no copy and only records the pointer. Both stamp the dashboard dates. The run's record is
-    written last, once: a repeated call for a recorded run returns the record without new work.
+    no copy and only records the pointer. A repeated call does only what is still missing. Every
+    call stamps the dashboard dates with ``as_of``. The run's own manifest row comes last, and
+    :func:`run_history` returns these rows.
     """
     if source is None:
         source = manifest.agg(F.max_by("source", "run_id")).first()[0]
@@ -219,20 +225,37 @@ def curate_snapshot(
     record_schema = "run_id long, source string, changed boolean, data_run_id long, n_clean_rows long"
     recorded = warehouse.find_commit(run["run_id"], mode="record")
     if recorded is not None:
+        _stamp(spark, snapshot_dir, warehouse, as_of)
         return warehouse.read("run_record", dict(recorded["tables"]))
 
     n_clean = None
     if run["changed"]:
-        if warehouse.find_commit(run["run_id"], mode="full") is None:
+        if any(find_archived_layer(spark, archive_root, name, run["run_id"]) is None for name in SNAPSHOT_LAYERS):
             archive_snapshot_layers(load_snapshot(spark, snapshot_dir), archive_root, run["run_id"], run["run_ts"])
         tables = curate_changed_snapshot(spark, snapshot_dir, warehouse, run["run_id"], as_of)
         n_clean = tables["features"].count()
+    _stamp(spark, snapshot_dir, warehouse, as_of)
     version = warehouse.begin()
-    if not run["changed"]:
-        version.write("dashboard_metadata", stamp_metadata(_current_metadata(spark, snapshot_dir, warehouse), as_of))
     record = spark.createDataFrame(
         [(run["run_id"], source, run["changed"], run["data_run_id"], n_clean)], record_schema
     )
     version.write("run_record", record)
     tables = version.commit(run_id=run["run_id"], mode="record")
+    own_row = manifest.where(F.col("run_id") == run["run_id"]).drop("run_id")
+    own_row.write.mode("overwrite").parquet(f"{warehouse.root}/run_history/run_id={run['run_id']}")
     return warehouse.read("run_record", tables)
+
+
+def run_history(warehouse: Warehouse) -> DataFrame:
+    """The manifest row of every run that :func:`curate_snapshot` has finished."""
+    return warehouse.spark.read.parquet(f"{warehouse.root}/run_history")
+
+
+def _stamp(spark: SparkSession, snapshot_dir: str, warehouse: Warehouse, as_of: dt.date | None) -> None:
+    """Publishes the dashboard dates of a run, unless they are published already."""
+    current = _current_metadata(spark, snapshot_dir, warehouse)
+    stamped = stamp_metadata(current, as_of)
+    if "dashboard_metadata" not in warehouse.current_tables() or not stamped.exceptAll(current).isEmpty():
+        version = warehouse.begin()
+        version.write("dashboard_metadata", stamped)
+        version.commit()

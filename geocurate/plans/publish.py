@@ -1,11 +1,10 @@
 """Publishing several tables as one version.
 
-Tables are written into a fresh version folder and become visible only when one commit row,
-mapping every table name to its folder, is appended to the commit log. Readers resolve names
-through the latest commit, so they see either the previous complete set or the new one, never a
-mix; an attempt that stops before committing leaves folders that no commit names and no reader
-opens. A commit carries forward the folders of tables it does not replace, so a run that only
-restamps one table still publishes a complete set.
+Tables are written into a fresh version folder and become visible only with one commit row that maps
+their names to their folders. Each commit is a file in a folder of its own, so commits at the same
+time neither meet nor overwrite each other. Readers resolve each table to its newest commit: the
+tables of one commit change together, and an attempt that stops before committing leaves folders
+that no reader opens. Of several commits of one run and mode, only the first counts.
 """
 
 from __future__ import annotations
@@ -32,36 +31,35 @@ class Warehouse:
         self.commit_log = f"{self.root}/_commits"
 
     def _commits(self) -> DataFrame | None:
+        """The commits that count, each with the tables it published."""
         if not path_exists(self.spark, self.commit_log):
             return None
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+        log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commit_log)
+        attempt = F.coalesce(F.concat(F.col("run_id").cast("string"), F.lit("/"), F.col("mode")), F.col("version_id"))
+        first = F.min_by(F.struct("*"), F.struct("committed_at", "version_id")).alias("c")
+        return log.groupBy(attempt.alias("attempt")).agg(first).select("c.*")
 
     def latest_commit(self):
         """The latest commit row, or None before the first commit."""
         commits = self._commits()
         if commits is None:
             return None
-        rows = commits.agg(F.max_by(F.struct("*"), F.struct("committed_at", "version_id")).alias("c")).collect()
-        return rows[0]["c"] if rows and rows[0]["c"] is not None else None
+        return commits.agg(F.max_by(F.struct("*"), F.struct("committed_at", "version_id")).alias("c")).first()["c"]
 
     def current_tables(self) -> dict[str, str]:
-        latest = self.latest_commit()
-        return dict(latest["tables"]) if latest is not None else {}
-
-    def find_commit(self, run_id: int, mode: str | None = None):
-        """The latest commit recorded for a run (optionally of one mode), or None."""
+        """The folder of each published table, as of one moment; pass it to :meth:`read` to read
+        several tables of one version."""
         commits = self._commits()
         if commits is None:
-            return None
-        cond = F.col("run_id") == F.lit(run_id)
-        if mode is not None:
-            cond = cond & (F.col("mode") == F.lit(mode))
-        rows = (
-            commits.where(cond)
-            .agg(F.max_by(F.struct("*"), F.struct("committed_at", "version_id")).alias("c"))
-            .collect()
-        )
-        return rows[0]["c"] if rows and rows[0]["c"] is not None else None
+            return {}
+        tables = commits.select("committed_at", "version_id", F.explode("tables").alias("name", "path"))
+        newest = F.max_by("path", F.struct("committed_at", "version_id")).alias("path")
+        return {r["name"]: r["path"] for r in tables.groupBy("name").agg(newest).collect()}
+
+    def find_commit(self, run_id: int, mode: str):
+        """The commit of a run in one mode, or None."""
+        commits = self._commits()
+        return None if commits is None else commits.where((F.col("run_id") == run_id) & (F.col("mode") == mode)).first()
 
     def read(self, name: str, tables: dict[str, str] | None = None) -> DataFrame:
         """Reads a table of the latest commit (or of the given table map)."""
@@ -101,10 +99,13 @@ class Version:
             return {name: f.result() for name, f in futures.items()}
 
     def commit(self, run_id: int | None = None, mode: str = "full") -> dict[str, str]:
-        """Publishes the staged tables together with the unchanged tables of the latest commit."""
-        tables = {**self.warehouse.current_tables(), **self.tables}
-        row = [(self.version_id, dt.datetime.now(), run_id, mode, tables)]
-        self.warehouse.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.warehouse.commit_log
-        )
-        return tables
+        """Publishes the staged tables together.
+
+        Returns the tables that readers now see for this commit: those of an earlier attempt if the
+        same run has already committed in this mode.
+        """
+        row = [(self.version_id, dt.datetime.now(), run_id, mode, self.tables)]
+        spark = self.warehouse.spark
+        folder = f"{self.warehouse.commit_log}/commit={self.version_id}"
+        spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.parquet(folder)
+        return dict(self.tables) if run_id is None else dict(self.warehouse.find_commit(run_id, mode)["tables"])

@@ -18,14 +18,6 @@ def _register_ids(register: DataFrame) -> DataFrame:
     return register.where(F.col("process_id").isNotNull()).select("process_id").distinct()
 
 
-def _active_ids(register: DataFrame) -> DataFrame:
-    return (
-        register.where((F.col("active_flag") == F.lit(ACTIVE_FLAG)) & F.col("process_id").isNotNull())
-        .select("process_id")
-        .distinct()
-    )
-
-
 def registry_view(register: DataFrame, process_person: DataFrame, person: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per distinct registered process: ``is_active``, ``n_persons`` (distinct linked persons that
     exist), ``n_features`` and ``total_area_ha`` of its cleaned polygons."""
@@ -71,11 +63,10 @@ def event_view(process_event: DataFrame, register: DataFrame, event_type: DataFr
     )
 
 
-def active_map_view(cleaned: DataFrame, register: DataFrame) -> DataFrame:
-    """Cleaned polygons of processes with an active register row."""
-    return cleaned.where(F.col("process_id").isNotNull()).join(_active_ids(register), "process_id", "left_semi").select(
-        "layer", "source_oid", "process_id", "area_ha", "shape"
-    )
+def active_map_view(cleaned: DataFrame) -> DataFrame:
+    """Cleaned polygons of processes with an active register row; cleaning has left no others, but
+    for rows without a process."""
+    return cleaned.where(F.col("process_id").isNotNull()).select("layer", "source_oid", "process_id", "area_ha", "shape")
 
 
 # The same result as a DuckDB SQL statement, for tests, of the event feed.
@@ -89,8 +80,12 @@ GROUP BY e.process_id, e.event_code, t.event_name
 
 
 def refresh_view(warehouse, name: str, view: DataFrame) -> DataFrame:
-    """Recomputes a stored view in full and publishes it as a new version; returns the stored rows."""
+    """Recomputes a stored view in full and publishes it as a new version.
+
+    Returns the stored rows, which the session can also read as a view of that name.
+    """
     version = warehouse.begin()
     stored = version.write(name, view)
     version.commit()
+    stored.createOrReplaceTempView(name)
     return stored

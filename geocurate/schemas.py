@@ -45,6 +45,10 @@ REQUIRED_COLUMNS = {
     "leased_areas": (("source_oid", "bigint"), ("process_id", "string"), ("area_ha", "double"), ("shape", "binary")),
     "process_register": (("process_id", "string"), ("active_flag", "string"), ("request_type_id", "int")),
     "process_event": (("process_id", "string"), ("event_code", "int"), ("event_ts", "timestamp")),
+    "process_person": (("process_id", "string"), ("person_id", "bigint")),
+    "process_municipality": (("process_id", "string"), ("municipality_code", "bigint"), ("area_share_pct", "double")),
+    "person": (("person_id", "bigint"), ("name", "string")),
+    "process_substance": (("process_id", "string"), ("substance_code", "int")),
     "dashboard_metadata": (("id", "int"), ("reference_date", "date")),
 }
 

@@ -20,9 +20,9 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names (context setting or configuration), else
-    one under the warehouse."""
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, else one under
+    the warehouse. It is the same for every application, so a restarted stream finds its state."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     return warehouse_root(spark) + "/_checkpoints"

@@ -1,20 +1,16 @@
 """The dated snapshot archive.
 
-Each layer is one Parquet dataset partitioned by ``year/month/day/run_id`` (zero-padded text
-from the run time). Writing uses dynamic partition overwrite, so archiving a run replaces only
-that run's partition: another run of the same day, or any run a lineage pointer names, is never
-touched.
+Each layer of each run is a Parquet table in a folder of its own, below ``year/month/day/run_id``
+(zero-padded text from the run time). Archiving a run again replaces only that folder, and each copy
+keeps its own columns, so it reads back as it was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geocurate.sources.layers import LAYER_ROW_COUNTS_SQL
 
-PARTITION_COLUMNS = ("year", "month", "day", "run_id")
-
 
 def run_date_parts(run_ts) -> tuple[str, str, str]:
     """Zero-padded ``(year, month, day)`` text of a run time."""
@@ -25,16 +21,7 @@ def archive_layer(df: DataFrame, archive_root: str, layer: str, run_id: int, run
     """Writes one layer of one run into the archive, replacing only that run's files."""
     year, month, day = run_date_parts(run_ts)
     path = f"{archive_root.rstrip('/')}/{layer}"
-    (
-        df.withColumn("year", F.lit(year))
-        .withColumn("month", F.lit(month))
-        .withColumn("day", F.lit(day))
-        .withColumn("run_id", F.lit(run_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}/day={day}/run_id={run_id}")
     return path
 
 
@@ -48,15 +35,17 @@ def archive_snapshot_layers(layers: dict[str, DataFrame], archive_root: str, run
             f.result()
 
 
+def find_archived_layer(spark: SparkSession, archive_root: str, layer: str, run_id: int) -> str | None:
+    """The folder of one layer of one run, or None if the run has no copy."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{layer}/year=*/month=*/day=*/run_id={run_id}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().toString() if found else None
+
+
 def read_archived_layer(spark: SparkSession, archive_root: str, layer: str, run_id: int) -> DataFrame:
-    """One layer of one archived run, read with partition pruning; partition columns dropped."""
-    path = f"{archive_root.rstrip('/')}/{layer}"
-    return (
-        spark.read.option("basePath", path)
-        .parquet(path)
-        .where(F.col("run_id") == F.lit(run_id))
-        .drop(*PARTITION_COLUMNS)
-    )
+    """One layer of one archived run, with the columns it had; no rows or columns if it has no copy."""
+    folder = find_archived_layer(spark, archive_root, layer, run_id)
+    return spark.createDataFrame([], "struct<>") if folder is None else spark.read.parquet(folder)
 
 
 # The same result as a DuckDB SQL statement, for tests, of archiving the latest run: its date parts and row counts.

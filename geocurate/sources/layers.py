@@ -46,12 +46,17 @@ def apply_declared_schema(df: DataFrame, declared: T.StructType | None, name: st
     return df.select(*cols)
 
 
-def read_layer(spark: SparkSession, folder: str, name: str, declared: T.StructType | None = None) -> DataFrame:
-    """Reads a layer and applies its declared schema (the built-in declaration by default)."""
+def load_stored_layer(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Reads a layer as stored; one that cannot be read raises LayerLoadError."""
     try:
-        df = read_table(spark, folder, name)
+        return read_table(spark, folder, name)
     except Exception as e:
         raise LayerLoadError(f"layer {name} cannot be read from {folder}: {e}") from e
+
+
+def read_layer(spark: SparkSession, folder: str, name: str, declared: T.StructType | None = None) -> DataFrame:
+    """Reads a layer and applies its declared schema (the built-in declaration by default)."""
+    df = load_stored_layer(spark, folder, name)
     return apply_declared_schema(df, declared if declared is not None else DECLARED_SCHEMAS.get(name), name)
 
 

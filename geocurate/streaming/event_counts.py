@@ -78,7 +78,7 @@ def run_event_count_stream(
     events_path: str,
     partial_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
     compact_every: int = 50,
 ):

@@ -44,7 +44,7 @@ def run_change_stream(
     manifest_path: str,
     output_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ):
     """Starts the stream over manifest files; with ``available_now`` it stops once all are read."""
