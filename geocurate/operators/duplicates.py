@@ -68,7 +68,7 @@ def duplicate_removals(features: DataFrame) -> DataFrame:
     ``layer, source_oid, process_id, kept_layer, kept_source_oid``.
 
     The first row of each group comes from a grouped minimum (combined map-side), and is joined
-    back on the group key; a hot group is a skewed join key that adaptive execution splits.
+    back on the group key, so the rows of one group meet in one task.
     """
     keyed = _keyed(features)
     complete = keyed.where(_complete(keyed))
