@@ -36,6 +36,8 @@ _UDFS = {
     "geocurate_make_valid": ("MakeValid", T.BinaryType()),
     "geocurate_make_valid_structure": ("MakeValidStructure", T.BinaryType()),
     "geocurate_shape_area": ("Area", T.DoubleType()),
+    "geocurate_areal_bounds": ("ArealBounds", T.ArrayType(T.DoubleType())),
+    "geocurate_shared_area": ("SharedArea", T.DoubleType()),
     "geocurate_shape_is_valid": ("IsValid", T.BooleanType()),
     "geocurate_shape_type": ("TypeName", T.StringType()),
     "geocurate_shape_text": ("AsText", T.StringType()),
@@ -118,9 +120,9 @@ def ensure_geometry_functions(spark: SparkSession | None = None) -> SparkSession
     return spark
 
 
-def _call(name: str, shape: Column | str) -> Column:
+def _call(name: str, *shapes: Column | str) -> Column:
     ensure_geometry_functions()
-    return F.call_function(name, F.col(shape) if isinstance(shape, str) else shape)
+    return F.call_function(name, *[_c(shape) for shape in shapes])
 
 
 def _c(shape: Column | str) -> Column:
@@ -184,7 +186,7 @@ def validity_reason(shape: Column | str) -> Column:
 
 
 def make_valid(shape: Column | str) -> Column:
-    """Linework repair: keeps the area inside an odd number of rings and leftover edges as lines."""
+    """Linework repair: keeps the area that the rings' lines enclose and leftover edges as lines."""
     return _call("geocurate_make_valid", shape)
 
 
@@ -198,6 +200,16 @@ def shape_area(shape: Column | str) -> Column:
     return _call("geocurate_shape_area", shape)
 
 
+def areal_bounds(shape: Column | str) -> Column:
+    """``[min x, min y, max x, max y]`` of a shape's polygons; NULL if it has no area."""
+    return _call("geocurate_areal_bounds", shape)
+
+
+def shared_area(a: Column | str, b: Column | str) -> Column:
+    """Planar area that the polygons of two valid shapes share; NULL if either has no area."""
+    return _call("geocurate_shared_area", a, b)
+
+
 def shape_is_valid(shape: Column | str) -> Column:
     """OGC validity of any readable WKB geometry, collections checked part by part."""
     return _call("geocurate_shape_is_valid", shape)

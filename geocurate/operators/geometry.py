@@ -47,8 +47,11 @@ def audit_dimensions(features: DataFrame) -> DataFrame:
 def repair_geometry(features: DataFrame, method: str = "linework") -> DataFrame:
     """Replaces invalid shapes with valid ones and flags them in ``repaired``.
 
-    ``linework`` (the default) keeps the area inside an odd number of the input's rings and keeps
-    edges that bound no area as lines, so no vertex is lost. ``structure`` unions the shells and
+    ``linework`` (the default) builds the area from the lines of all rings, each stretch counted once
+    however often it is traced: what the lines enclose is flipped between out and in, the lines on
+    its outline are dropped, and the rest is treated alike. Without retraced stretches these are the
+    points inside an odd number of rings. Edges that bound no area are kept as lines, so no vertex
+    is lost. ``structure`` unions the shells and
     subtracts the holes, dropping parts that bound no area. Valid, NULL and malformed shapes keep
     their bytes; Z and M are kept; ``area_ha`` is never recomputed.
     """

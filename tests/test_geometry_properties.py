@@ -31,6 +31,76 @@ def _random_shapes(seed, n):
     return shapes
 
 
+def _retraced(rings):
+    """Whether any stretch of the rings is traced more than once."""
+    edges = [(p, q) for ring in rings for p, q in zip(ring, ring[1:]) if p != q]
+    for i, (a, b) in enumerate(edges):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        for c, d in edges[:i]:
+            if all(dx * (p[1] - a[1]) == dy * (p[0] - a[0]) for p in (c, d)):
+                at = sorted((p[0] - a[0]) * dx + (p[1] - a[1]) * dy for p in (c, d))
+                if at[0] < dx * dx + dy * dy and at[1] > 0:
+                    return True
+    return False
+
+
+def _flips(rings, size):
+    """How many walls the easiest way out of each unit cell crosses, for rings along grid lines."""
+    walls = set()
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            for x in range(int(min(x1, x2)), int(max(x1, x2))):
+                walls.add(((x, y1 - 1), (x, y1)))
+            for y in range(int(min(y1, y2)), int(max(y1, y2))):
+                walls.add(((x1 - 1, y), (x1, y)))
+    crossed, layer = {(-1, -1): 0}, [(-1, -1)]
+    depth = 0
+    while layer:
+        beyond = []
+        while layer:
+            x, y = layer.pop()
+            for cell in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
+                if cell in crossed or not (-1 <= cell[0] <= size and -1 <= cell[1] <= size):
+                    continue
+                if tuple(sorted([(x, y), cell])) in walls:
+                    beyond.append(cell)
+                else:
+                    crossed[cell] = depth
+                    layer.append(cell)
+        depth += 1
+        for cell in beyond:
+            if cell not in crossed:
+                crossed[cell] = depth
+                layer.append(cell)
+    return crossed
+
+
+def test_repairs_count_each_stretch_once(spark):
+    rnd = random.Random(5)
+    size, shapes = 5, []
+    for _ in range(1500):
+        rings = []
+        for _ in range(rnd.randint(1, 3)):
+            x, y = rnd.randint(0, size), rnd.randint(0, size)
+            ring = [(x, y)]
+            for _ in range(rnd.randint(1, 4)):
+                x = rnd.randint(0, size)
+                ring.append((x, y))
+                y = rnd.randint(0, size)
+                ring.append((x, y))
+            ring += [(ring[0][0], y), ring[0]]
+            rings.append([(float(a), float(b)) for a, b in ring * rnd.randint(1, 3)])
+        shapes.append(rings)
+    df = spark.createDataFrame([(i, wkb.polygon(rings)) for i, rings in enumerate(shapes)], "i int, s binary")
+    rows = df.where(G.validity_reason("s").isNotNull()).select("i", G.make_valid("s").alias("a")).select("*", G.shape_is_valid("a").alias("ok")).collect()
+    assert len(rows) > 1000
+    for r in rows:
+        assert r["ok"]
+        out = _read_any(bytes(r["a"]))
+        for (x, y), flips in _flips(shapes[r["i"]], size).items():
+            assert _in_output(x + 0.41, y + 0.37, out) == (flips % 2 == 1)
+
+
 def test_repairs_on_random_shapes(spark):
     shapes = _random_shapes(17, 3000)
     df = spark.createDataFrame(list(enumerate(shapes)), "i int, s binary")
@@ -40,7 +110,7 @@ def test_repairs_on_random_shapes(spark):
         .collect()
     )
     rnd = random.Random(3)
-    n_invalid = 0
+    n_invalid = n_once = 0
     for r in rows:
         s, a, b = bytes(r["s"]), bytes(r["a"]), bytes(r["b"])
         if r["why"] is None:
@@ -54,15 +124,18 @@ def test_repairs_on_random_shapes(spark):
         shells = [rings[0] for rings in polys if rings and len(rings[0]) > 1]
         holes = [rg for rings in polys for rg in rings[1:] if len(rg) > 1]
         out_a, out_b = _read_any(a), _read_any(b)
+        once = not _retraced(rings)
+        n_once += once
+        ring_once = not any(_retraced([rg]) for rg in rings)
         for _ in range(30):
             x, y = rnd.uniform(-0.5, 6.5), rnd.uniform(-0.5, 6.5)
-            assert _in_output(x, y, out_a) == (sum(_in_ring(x, y, rg) for rg in rings) % 2 == 1)
+            assert not once or _in_output(x, y, out_a) == (sum(_in_ring(x, y, rg) for rg in rings) % 2 == 1)
             in_shell = any(_in_ring(x, y, rg) for rg in shells)
             in_hole = any(_in_ring(x, y, rg) for rg in holes)
             if in_hole and not in_shell:
                 continue  # a hole outside every shell may be kept or dropped
-            assert _in_output(x, y, out_b) == (in_shell and not in_hole)
-    assert n_invalid > 1000
+            assert not ring_once or _in_output(x, y, out_b) == (in_shell and not in_hole)
+    assert n_invalid > 1000 and n_once > 500
 
 
 point = st.tuples(st.integers(0, 6), st.integers(0, 6))

@@ -23,6 +23,21 @@ def _in_ring(x, y, ring):
     return inside
 
 
+def _one_lap(ring):
+    """A ring that runs round one outline again and again, cut to one round; others stay."""
+    near = {}
+    for p, q in zip(ring, ring[1:]):
+        if p != q:
+            near.setdefault(p, set()).add(q)
+            near.setdefault(q, set()).add(p)
+    if not near or any(len(ends) != 2 for ends in near.values()):
+        return ring
+    lap = [ring[0]]
+    while len(lap) < len(near):
+        lap.append(next(p for p in near[lap[-1]] if p not in lap[-2:]))
+    return lap
+
+
 def _rings_of(decoded):
     base, dims_code, geom = decoded
     dims = {0: 2, 1: 3, 2: 3, 3: 4}[dims_code]
@@ -100,7 +115,7 @@ def test_linework_area_is_the_odd_ring_points(repaired):
     rnd = random.Random(7)
     for shape, linework, _ in repaired:
         polys = _rings_of(decode(shape))
-        rings = [ring for rings in polys for ring in rings if len(ring) > 1]
+        rings = [_one_lap(ring) for rings in polys for ring in rings if len(ring) > 1]
         out = _read_any(linework)
         for x, y in _sample(polys, 60, rnd):
             odd = sum(_in_ring(x, y, r) for r in rings) % 2 == 1
@@ -114,9 +129,10 @@ def test_structure_area_is_shells_minus_holes(repaired):
         if any(len(rings) > 1 for rings in polys):
             # A hole outside every shell may be kept or dropped; only shapes without holes are exact.
             continue
+        shells = [_one_lap(rings[0]) for rings in polys if rings and len(rings[0]) > 1]
         out = _read_any(structure)
         for x, y in _sample(polys, 60, rnd):
-            inside = any(_in_ring(x, y, rings[0]) for rings in polys if rings and len(rings[0]) > 1)
+            inside = any(_in_ring(x, y, shell) for shell in shells)
             assert _in_output(x, y, out) == inside
 
 
