@@ -12,8 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocurate.operators import duplicates, geometry, inactive, merge, metadata, schema_check, snapshots, statistics
-from geocurate.plans import curate, views
+from geocurate.operators import (
+    duplicates,
+    geometry,
+    inactive,
+    links,
+    merge,
+    metadata,
+    overlaps,
+    phases,
+    schema_check,
+    snapshots,
+    statistics,
+)
+from geocurate.plans import curate, reports, views
 from geocurate.plans.publish import Warehouse
 from geocurate.schemas import POLYGON_LAYERS, SNAPSHOT_LAYERS
 from geocurate.session import input_tag, warehouse_root
@@ -333,6 +345,13 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def read_published_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the three views, then opens them by name as a dashboard does and puts each process's
+    facts side by side."""
+    refresh_views(spark, tables_dir)
+    return reports.dashboard_facts(**views.open_published_views(_warehouse(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- whole runs
 
 
@@ -403,20 +422,52 @@ def event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_flag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register rows whose flag differs from S or N only in case or spaces."""
-    from geocurate.plans.reports import register_flag_variants as report
-
-    return report(_register(spark, tables_dir), _merged(spark, tables_dir))
+    return reports.register_flag_variants(_register(spark, tables_dir), _merged(spark, tables_dir))
 
 
 def municipality_area_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked and active processes and active area share per municipality."""
-    from geocurate.plans.reports import municipality_area_shares as report
-
-    return report(read_table(spark, tables_dir, "process_municipality"), _register(spark, tables_dir))
+    return reports.municipality_area_shares(read_table(spark, tables_dir, "process_municipality"), _register(spark, tables_dir))
 
 
 def process_substance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substance codes, names and uses per process, with the process's curation status."""
-    from geocurate.plans.reports import process_substance_summary as report
+    return reports.process_substance_summary(read_table(spark, tables_dir, "process_substance"), _register(spark, tables_dir))
+
+
+def person_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each person or company has in the register, per role."""
+    return reports.person_portfolios(
+        read_table(spark, tables_dir, "person"),
+        read_table(spark, tables_dir, "process_person"),
+        _register(spark, tables_dir),
+        active_areas_deduplicated(spark, tables_dir),
+    )
+
+
+def process_phase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each process stayed in each phase."""
+    return phases.phase_history(read_table(spark, tables_dir, "process_event"), read_table(spark, tables_dir, "event_type"))
 
-    return report(read_table(spark, tables_dir, "process_substance"), _register(spark, tables_dir))
+
+def audit_broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids in the layers that lead to no register row, person or event type."""
+    names = {name for layer, _, target in links.LINKS for name in (layer, target)}
+    return links.broken_links({name: read_table(spark, tables_dir, name) for name in names})
+
+
+def offered_area_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas on offer that polygons of active processes still cover.
+
+    Both sides are repaired once and stored, since the bounds, the pairs and the shapes read them.
+    """
+    merged = _merged(spark, tables_dir)
+    active = merged.where("layer = 'active' and process_id is not null")
+    version = _warehouse(spark, tables_dir).begin()
+    sides = version.write_many(
+        {
+            "offered": geometry.fix_geometry(merged.where("layer = 'available'")),
+            "held": geometry.fix_geometry(inactive.drop_inactive(active, _register(spark, tables_dir))),
+        }
+    )
+    return overlaps.offered_area_conflicts(sides["offered"], sides["held"])

@@ -130,13 +130,10 @@ def curate_changed_snapshot(
     run_id: int | None = None,
     as_of: dt.date | None = None,
 ) -> dict[str, DataFrame]:
-    """The full run for a changed snapshot, published as one version.
+    """The full run for a changed snapshot: checks schemas, loads the nine layers and publishes them
+    curated (see :func:`publish_curated`), tagged with ``run_id``.
 
-    Checks schemas, loads the nine layers, merges the polygon layers, writes the four audit reports
-    and the malformed-shape quarantine (the shape reports come from one narrow shape-facts pass), cleans, collects column statistics, refreshes the three views
-    and stamps the dashboard dates. Every table is written into a new version folder and all of
-    them become visible with one commit, tagged with ``run_id``. If that run already committed in
-    full, nothing is recomputed: a rerun returns the published tables.
+    If that run already committed in full, nothing is recomputed: a rerun returns the published tables.
     """
     if run_id is not None:
         done = warehouse.find_commit(run_id, mode="full")
@@ -148,7 +145,24 @@ def curate_changed_snapshot(
     # The columns are checked as stored: reading with declared types would hide a wrong type.
     require_valid_schemas(validate_layer_schemas(spark, {**layers, **extra}))
     loaded = load_snapshot(spark, snapshot_dir)
+    return publish_curated(warehouse, loaded, extra["event_type"], extra["dashboard_metadata"], run_id, as_of)
 
+
+def publish_curated(
+    warehouse: Warehouse,
+    loaded: dict[str, DataFrame],
+    event_type: DataFrame,
+    dashboard_metadata: DataFrame,
+    run_id: int | None = None,
+    as_of: dt.date | None = None,
+) -> dict[str, DataFrame]:
+    """Curates nine loaded layers and publishes the results as one version.
+
+    Merges the polygon layers, writes the four audit reports and the malformed-shape quarantine (the
+    shape reports come from one narrow shape-facts pass), cleans, collects column statistics,
+    refreshes the three views and stamps the dashboard dates. Every table is written into a new
+    version folder and all of them become visible with one commit.
+    """
     version = warehouse.begin()
     out: dict[str, DataFrame] = dict(version.write_many({name: loaded[name] for name in SNAPSHOT_LAYERS}))
     register = out["process_register"]
@@ -180,9 +194,9 @@ def curate_changed_snapshot(
         version.write_many(
             {
                 "registry_view": registry_view(register, out["process_person"], out["person"], cleaned),
-                "event_view": event_view(out["process_event"], register, extra["event_type"]),
+                "event_view": event_view(out["process_event"], register, event_type),
                 "active_map_view": active_map_view(cleaned),
-                "dashboard_metadata": stamp_metadata(extra["dashboard_metadata"], as_of),
+                "dashboard_metadata": stamp_metadata(dashboard_metadata, as_of),
             }
         )
     )

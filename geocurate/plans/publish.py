@@ -10,6 +10,7 @@ that no reader opens. Of several commits of one run and mode, only the first cou
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,19 @@ class Warehouse:
         newest = F.max_by("path", F.struct("committed_at", "version_id")).alias("path")
         return {r["name"]: r["path"] for r in tables.groupBy("name").agg(newest).collect()}
 
+    def tables_published_together(self, names: Iterable[str]) -> dict[str, str]:
+        """The folders of the newest commit that published all of ``names``, so that they come from
+        one run even while another one publishes."""
+        commits = self._commits()
+        wanted = F.array(*[F.lit(n) for n in names])
+        found = None
+        if commits is not None:
+            whole = commits.where(F.size(F.array_except(wanted, F.map_keys("tables"))) == 0)
+            found = whole.agg(F.max_by("tables", F.struct("committed_at", "version_id")).alias("tables")).first()["tables"]
+        if found is None:
+            raise KeyError(f"no run has published {sorted(names)} together in {self.root}")
+        return dict(found)
+
     def find_commit(self, run_id: int, mode: str):
         """The commit of a run in one mode, or None."""
         commits = self._commits()

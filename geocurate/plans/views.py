@@ -89,3 +89,12 @@ def refresh_view(warehouse, name: str, view: DataFrame) -> DataFrame:
     version.commit()
     stored.createOrReplaceTempView(name)
     return stored
+
+
+PUBLISHED_VIEWS = ("registry_view", "event_view", "active_map_view")
+
+
+def open_published_views(warehouse) -> dict[str, DataFrame]:
+    """The three published views by name, all as one run published them."""
+    tables = warehouse.tables_published_together(PUBLISHED_VIEWS)
+    return {name: warehouse.read(name, tables) for name in PUBLISHED_VIEWS}

@@ -11,9 +11,12 @@ import pytest
 from geocurate import jobs
 from geocurate.operators.geometry import AUDIT_DIMENSIONS_SQL
 from geocurate.operators.inactive import AUDIT_INACTIVE_SQL, DROP_INACTIVE_SQL, INACTIVE_PROCESS_SUMMARY_SQL
+from geocurate.operators.links import BROKEN_LINKS_SQL
 from geocurate.operators.merge import MERGED_ROWS_SQL
 from geocurate.operators.metadata import STAMP_METADATA_SQL
+from geocurate.operators.phases import PHASE_HISTORY_SQL
 from geocurate.operators.snapshots import DETECT_CHANGES_SQL, LOCATE_RUN_DATA_SQL, RESOLVE_LINEAGE_SQL, SNAPSHOT_RUN_SUMMARY_SQL
+from geocurate.plans.reports import PERSON_PORTFOLIOS_SQL
 from geocurate.plans.views import EVENT_VIEW_SQL
 from geocurate.sources.archive import ARCHIVED_LAYERS_SQL
 from geocurate.sources.layers import LAYER_ROW_COUNTS_SQL
@@ -26,6 +29,8 @@ CASES = {
     "audit_inactive": (jobs.audit_inactive, AUDIT_INACTIVE_SQL),
     "drop_inactive": (jobs.drop_inactive, DROP_INACTIVE_SQL),
     "inactive_process_summary": (jobs.inactive_process_summary, INACTIVE_PROCESS_SUMMARY_SQL),
+    "audit_broken_links": (jobs.audit_broken_links, BROKEN_LINKS_SQL),
+    "process_phase_history": (jobs.process_phase_history, PHASE_HISTORY_SQL),
     "audit_dimensions": (jobs.audit_dimensions, AUDIT_DIMENSIONS_SQL),
     "detect_changes": (jobs.detect_changes, DETECT_CHANGES_SQL),
     "resolve_lineage": (jobs.resolve_lineage, RESOLVE_LINEAGE_SQL),
@@ -56,8 +61,10 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def _duck(folder, sql):
+def _duck(folder, sql, **frames):
     con = duckdb.connect()
+    for name, frame in frames.items():
+        con.register(name, frame)
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -76,3 +83,12 @@ def test_job_matches_sql_statement(spark, fresh_warehouse, name, scale):
     got = [tuple(_norm(v) for v in row) for row in df.select(*cols).collect()]
     assert len(got) == len(expected)
     assert sorted(got, key=_key) == sorted(expected, key=_key)
+
+
+def test_person_portfolios_match_sql_statement(spark):
+    folder = tables("sf0.01")
+    cleaned = jobs.active_areas_deduplicated(spark, folder).select("process_id", "area_ha").toPandas()
+    cols, expected = _duck(folder, PERSON_PORTFOLIOS_SQL, cleaned=cleaned)
+    got = [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in jobs.person_portfolios(spark, folder).select(*cols).collect()]
+    assert expected
+    assert sorted(got, key=_key) == sorted([tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in expected], key=_key)
