@@ -16,6 +16,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class Pieces:
         if len(self.byte_ids) != 256:
             raise ValueError(f"{path} has no piece for every byte, so unknown characters would be lost")
         self.automaton.make_automaton()
+        self.as_array = pa.array(self.bytes_of, pa.large_binary())
         self.characters = frozenset(p for p in self.automaton.keys() if len(p) == 1)
         self.unknown = min(scores) - UNKNOWN_PENALTY
         # Words can be encoded one by one if no piece reaches from one into the next.
@@ -103,10 +105,6 @@ class Pieces:
         """Piece ids of a text, which gets a space in front as words inside it have."""
         return array("i", chain.from_iterable(map(self.known.__getitem__, self.words.findall(" " + text))))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that :meth:`encode` had."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
 
 class _KnownWords(dict):
     """Pieces of recent words; between KNOWN_WORDS and twice as many are kept."""
@@ -161,10 +159,21 @@ def _encoded(pieces: Pieces, texts: pa.Array) -> pa.Array:
 
 def _decoded(pieces: Pieces, rows: pa.Array) -> pa.Array:
     bounds = rows.offsets.to_numpy()
-    flat = rows.values.slice(bounds[0], bounds[-1] - bounds[0]).to_pylist()
-    bounds = bounds - bounds[0]
-    texts = [pieces.decode(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.array(texts, pa.string(), mask=np.array(rows.is_null().to_numpy(zero_copy_only=False), dtype=bool))
+    found = pieces.as_array.take(rows.values.slice(bounds[0], bounds[-1] - bounds[0]))
+    # The bytes of all pieces lie side by side, so each row's text is one stretch of them, after the
+    # space in front.
+    _, offsets, data = found.buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds - bounds[0]]
+    filled = np.diff(ends) > 0
+    data = np.delete(np.frombuffer(data or b"", np.uint8)[: ends[-1]], ends[:-1][filled])
+    ends = ends - np.concatenate([[0], np.cumsum(filled)])
+    texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    texts = pc.if_else(rows.is_valid(), texts, None)
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        # Ids that no text was encoded to may end within a character.
+        return pa.array([t if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 def encode_pieces(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
