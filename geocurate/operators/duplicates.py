@@ -2,8 +2,8 @@
 
 Shapes are compared by an equality key (little-endian ISO WKB of the decoded shape), so the same
 coordinates in the other byte order are equal while a ring started at another vertex, or carrying
-Z, is not. Malformed bytes compare as themselves. Grouping on the full key keeps the comparison
-exact; no hash stands in for the bytes.
+Z, is not. Malformed bytes compare as themselves. Rows are removed by the full key; only the report
+of removed rows compares digests of it.
 
 "First" means the lowest layer rank, then the lowest source_oid.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocurate.functions.geometry import shape_key
+from geocurate.operators.inactive import SALTS
 from geocurate.operators.merge import layer_rank
 
 _KEYS = ["process_id", "area_ha", "_shape_key"]
@@ -67,15 +68,21 @@ def duplicate_removals(features: DataFrame) -> DataFrame:
     """Each row removed as a duplicate, with the first row of its group:
     ``layer, source_oid, process_id, kept_layer, kept_source_oid``.
 
-    The first row of each group comes from a grouped minimum (combined map-side), and is joined
-    back on the group key, so the rows of one group meet in one task.
+    The first row of each group comes from a grouped minimum (combined map-side) and is joined back.
+    Shapes are compared by the SHA-256 of their key, so none crosses a shuffle. The rows of one group
+    are dealt over SALTS join keys, and its short first row is repeated for each.
     """
     keyed = _keyed(features)
-    complete = keyed.where(_complete(keyed))
-    firsts = complete.groupBy(*_KEYS).agg(
+    keys = ["process_id", "area_ha", "_digest"]
+    complete = keyed.where(_complete(keyed)).select(
+        "layer", "source_oid", "process_id", "area_ha", "_rank", F.sha2("_shape_key", 256).alias("_digest")
+    )
+    firsts = complete.groupBy(*keys).agg(
         F.min(F.struct("_rank", "source_oid", "layer")).alias("_first"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1)
-    joined = complete.join(firsts, _KEYS, "inner")
+    firsts = firsts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("layer", "source_oid"), F.lit(SALTS)).cast("int")
+    joined = complete.withColumn("_salt", salt).join(firsts, [*keys, "_salt"])
     return joined.where(
         (F.col("_rank") != F.col("_first._rank")) | (F.col("source_oid") != F.col("_first.source_oid"))
     ).select(
