@@ -18,27 +18,24 @@ def lines(text: Column) -> Column:
     return F.split(text, _LINE_ENDS)
 
 
-def _windows(source: DataFrame, window_characters: int) -> DataFrame:
+def _windows(source: DataFrame) -> DataFrame:
     """Two hashes of every three consecutive lines, without the white space around them."""
     cut = source.select("doc_id", "text", lines(F.col("text")).alias("lines"))
     last = F.size("lines") - WINDOW_LINES
     placed = cut.select("doc_id", "text", "lines", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
     own = [F.btrim(F.get("lines", F.col("place") + j), F.lit(_BLANK)) for j in range(WINDOW_LINES)]
-    long_enough = sum((F.octet_length(line) for line in own), F.lit(0)) >= window_characters
-    return placed.where(long_enough).select(
+    return placed.where(F.concat(*own) != "").select(
         "doc_id", "text", "place", F.xxhash64(*own).alias("hash"), F.xxhash64(F.lit(1), *own).alias("second_hash")
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_characters: int = 60
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Removes every later occurrence of three consecutive lines from the texts of ``docs``.
 
     A line that holds several sentences counts as several lines, so passages are found however they
     are wrapped. Occurrences are ordered by id and place. Lines inside any later occurrence go, so
-    each removed line still stands at an earlier place. Windows of fewer than ``window_characters``
-    bytes of text are left alone, as are texts of fewer than three lines.
+    each removed line still stands at an earlier place. Lines may be of any length, so short menus and
+    footers go too; only three blank lines are left alone, as are texts of fewer than three lines.
 
     Returns every row and column of ``docs`` with the shortened text, and removed_lines (0 if none),
     in place of a column of that name. Null texts stay null. Rows that repeat an id and a text count
@@ -49,10 +46,10 @@ def remove_repeated_lines(
     the corpus, so none is broadcast.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    counts = _windows(source, window_characters).groupBy("hash").agg(F.count("*").alias("n"))
+    counts = _windows(source).groupBy("hash").agg(F.count("*").alias("n"))
     repeated = stored(counts.where("n > 1").select("hash"), "repeated-windows")
     places = stored(
-        _windows(source, window_characters)
+        _windows(source)
         .select("hash", "second_hash", F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "place").alias("at"))
         .join(repeated.hint("merge"), "hash"),
         "window-places",

@@ -158,7 +158,7 @@ def test_contamination_by_an_empty_benchmark(spark):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in find_contamination(docs, none).collect()) == [(1, 2, 0, False), (2, 0, 0, False)]
 
 
-def without_repeats(rows, characters):
+def without_repeats(rows):
     """Plain-Python removal of later windows; rows are (id, text) with distinct ids."""
     cut = {i: re.split(r"(?<=\n)|(?<=[.!?] )", t) if t is not None else [] for i, t in rows}
     seen, result = set(), {}
@@ -166,7 +166,7 @@ def without_repeats(rows, characters):
         gone = set()
         for p in range(len(cut[i]) - WINDOW_LINES + 1):
             window = tuple(x.strip(" \t\r\n") for x in cut[i][p : p + WINDOW_LINES])
-            if sum(len(x.encode()) for x in window) < characters:
+            if not any(window):
                 continue
             if window in seen:
                 gone.update(range(p, p + WINDOW_LINES))
@@ -181,12 +181,20 @@ def test_repeated_lines_match_direct_removal(spark):
     docs += [(10**6, "".join(lines)), (10**6 + 1, "Own start.\n" + "".join(lines[2:7]) + "Own end."), (10**6 + 2, lines[0] * 12)]
     docs += list(enumerate(ODD_TEXTS, 2 * 10**6))
     frame = spark.createDataFrame([(*d, "kept", 1) for d in docs], "doc_id long, text string, _cuts_ string, removed_lines int")
-    found = remove_repeated_lines(frame, window_characters=60).collect()
-    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == without_repeats(docs, 60)
+    found = remove_repeated_lines(frame).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == without_repeats(docs)
     assert len(found) == len(docs)
     assert sum(r.removed_lines for r in found) > 10
 
 
+def test_a_footer_of_short_lines_stays_once(spark):
+    # Made-up pages that share a menu of a few letters a line; blank lines alone are no passage.
+    menu = "Home\nHelp\nTop\n"
+    rows = [(i, f"Page {i} has its own text\n\n\n\n{i} ends here\n{menu}{i}") for i in range(20)]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (t.replace(menu, "") if i else t, 3 if i else 0) for i, t in rows}
+
+
 def test_repeated_rows_are_one_document(spark):
     text = "".join(f"Made-up line {i} of a text that comes twice.\n" for i in range(5))
     rows = [(1, text), (1, text), (2, text), (None, text), (None, text)]
