@@ -22,8 +22,10 @@ from geocurate.llm.text_arrays import mixed, shingle_hashes, slices
 
 BAND_VALUES = 6
 MISSED = 1e-5
-# Shingles in one block of a group of candidates; two blocks meet in one task.
+# Shingles and documents in one block of a group of candidates; two blocks meet in one task, which
+# holds tables of documents x documents.
 BLOCK_SHINGLES = 250_000
+BLOCK_DOCUMENTS = 1_000
 
 
 def band_count(percent: int) -> int:
@@ -167,7 +169,7 @@ def near_duplicates(
 
     Equal sets are first merged, so a group of copies, however large, costs one document. Each
     candidate then joins the group of the smallest id in each of its bands. Groups are cut into
-    blocks of BLOCK_SHINGLES shingles, and each pair of blocks is compared in full in one task,
+    blocks of about BLOCK_SHINGLES shingles or BLOCK_DOCUMENTS documents, and each pair of blocks is compared in full in one task,
     which returns at most one link per document. Two documents at the threshold share no band with
     a chance of MISSED.
     """
@@ -190,9 +192,8 @@ def near_duplicates(
         "buckets",
     )
     members = stored(keys.join(buckets, "band").drop("band").distinct(), "members")
-    blocks = stored(
-        members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "blocks"
-    )
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = stored(members.groupBy("hub").agg(F.ceil(needed).cast("int").alias("blocks")), "blocks")
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     tiles = stored(
         members.join(blocks, "hub")

@@ -11,6 +11,7 @@ from geocurate.llm.components import connected_components
 from geocurate.llm.decontamination import find_contamination
 from geocurate.llm.line_dedup import WINDOW_LINES, remove_repeated_lines
 from geocurate.llm.near_duplicates import near_duplicates
+from geocurate.llm.storage import stored
 from geocurate.llm.text_arrays import shingle_hashes, slices
 from tests.conftest import tables
 
@@ -78,6 +79,22 @@ def test_near_duplicates_match_all_pairs(spark, size, percent):
     assert len(found) == len(rows)
 
 
+def test_many_short_near_copies_are_compared_in_small_groups(spark, monkeypatch):
+    # Made-up copies that differ in their last word only, so all of them meet in one group.
+    texts = [" ".join(f"w{j}" for j in range(30)) + f" end{i}" for i in range(3000)]
+    tiles = []
+
+    def watched(df, name):
+        table = stored(df, name)
+        tiles.extend([table] if name == "tiles" else [])
+        return table
+
+    monkeypatch.setattr("geocurate.llm.near_duplicates.stored", watched)
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.component_id, r.kept) for r in found if r.doc_id} == {(0, False)}
+    assert tiles[0].groupBy("tile").count().agg(F.max("count")).first()[0] < 2500
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).collect() == []
