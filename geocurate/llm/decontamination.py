@@ -29,6 +29,11 @@ def words(text: Column) -> Column:
     return _words(F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _CAPITALS.lower()))
 
 
+def _folded_words(text: Column) -> Column:
+    """Words in lower case. A capital sigma's lower case depends on what follows it, so both forms are one."""
+    return _words(F.translate(F.lower(text), "ς", "σ"))
+
+
 def _shingle(source: str, first: Column, size: int) -> Column:
     return F.xxhash64(*[F.get(source, first + j) for j in range(size)])
 
@@ -50,7 +55,7 @@ def _found_shingles(source: DataFrame, shingles: DataFrame, size: int, count_wor
     for each document."""
     # Full lower-casing finds a superset of the places and is much cheaper; the comparison of the
     # words decides by A-Z only.
-    cut = source.select("doc_id", "text_hash", _words(F.lower(F.coalesce("text", F.lit("")))).alias("words"))
+    cut = source.select("doc_id", "text_hash", _folded_words(F.coalesce("text", F.lit(""))).alias("words"))
     last = F.size("words") - size
     places = F.sequence(F.lit(-1), F.greatest(last, F.lit(-1))) if count_words else F.when(last >= 0, F.sequence(F.lit(0), last))
     rows = cut.select("doc_id", "text_hash", F.size("words").alias("n_words"), "words", F.explode(places).alias("place")).select(
@@ -87,7 +92,7 @@ def find_contamination(
     sizes = [r[0] for r in windows.select(size).distinct().collect()] or [SHINGLE_WORDS]
     parts = []
     for n in sizes:
-        cut = windows.where(size == n).select("window", "length", _words(F.lower("window")).alias("words"))
+        cut = windows.where(size == n).select("window", "length", _folded_words(F.col("window")).alias("words"))
         places = F.explode(F.sequence(F.lit(0), F.size("words") - n))
         parts.append(
             cut.select("window", "length", "words", places.alias("offset")).select(

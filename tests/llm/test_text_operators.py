@@ -169,6 +169,12 @@ def test_contamination_matches_direct_search(spark):
         assert got == contaminated_rows(docs + odd, chosen, 10)
 
 
+def test_contamination_finds_capital_sigma_at_the_end_of_a_word(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.Α ΟΔΟΣ.Β")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "ΟΔΟΣ Α ΟΔΟΣ Β")], "item_id long, text string")
+    assert [(r.n_words, r.n_hit, list(r.item_ids)) for r in find_contamination(docs, items).collect()] == [(4, 4, ["7"])]
+
+
 def test_contamination_by_an_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
