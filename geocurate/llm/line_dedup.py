@@ -1,4 +1,4 @@
-"""Removal of repeated passages by overlapping windows of three lines."""
+"""Removal of repeated passages: windows of three lines, and long runs of words however they are cut."""
 
 from __future__ import annotations
 
@@ -8,69 +8,119 @@ from pyspark.sql import functions as F
 from geocurate.llm.storage import stored
 
 WINDOW_LINES = 3
-# A line ends at a line feed, or within it at the end of a sentence. The ends stay with the lines.
-_LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+# Of CHOICES neighbouring words, the one with the smallest hash starts a window of RUN_WORDS words.
+# So equal runs of PASSAGE_WORDS words have a window in common, wherever they stand.
+PASSAGE_WORDS = 50
+CHOICES = 16
+RUN_WORDS = PASSAGE_WORDS - CHOICES + 1
+# A line ends at a line feed, or within it at the end of a sentence. The ends stay with the words.
+_WORD_ENDS = r"(?<=\n)|(?<=[.!?] )|(?<=[ \t\r])(?=[^ \t\r\n])"
+_LINE_ENDS = ("\n", ". ", "! ", "? ")
 _BLANK = " \t\r\n"
 
 
-def lines(text: Column) -> Column:
-    """The lines of a text; joined, they give the text again."""
-    return F.split(text, _LINE_ENDS)
+def pieces(text: Column) -> Column:
+    """The words of a text with the white space after them; joined, they give the text again."""
+    return F.split(text, _WORD_ENDS)
 
 
-def _windows(source: DataFrame) -> DataFrame:
+def _ends_line(piece: Column) -> Column:
+    ends = [F.endswith(piece, F.lit(end)) for end in _LINE_ENDS]
+    return ends[0] | ends[1] | ends[2] | ends[3]
+
+
+def _line_windows(source: DataFrame) -> DataFrame:
     """Two hashes of every three consecutive lines, without the white space around them."""
-    cut = source.select("doc_id", "text", lines(F.col("text")).alias("lines"))
+    cut = source.select("doc_id", F.xxhash64("text").alias("text_hash"), pieces(F.col("text")).alias("pieces"))
+    size = F.size("pieces")
+    starts = F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | _ends_line(F.get("pieces", i - 1)))
+    cut = cut.where("pieces is not null").withColumn("starts", starts)
+
+    def line(i: Column) -> Column:
+        first = F.get("starts", i)
+        return F.btrim(F.array_join(F.slice("pieces", first + 1, F.get("starts", i + 1) - first), ""), F.lit(_BLANK))
+
+    cut = cut.withColumn("lines", F.transform(F.sequence(F.lit(0), F.size("starts") - 2), line))
     last = F.size("lines") - WINDOW_LINES
-    placed = cut.select("doc_id", "text", "lines", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
-    own = [F.btrim(F.get("lines", F.col("place") + j), F.lit(_BLANK)) for j in range(WINDOW_LINES)]
-    return placed.where(F.concat(*own) != "").select(
-        "doc_id", "text", "place", F.xxhash64(*own).alias("hash"), F.xxhash64(F.lit(1), *own).alias("second_hash")
-    )
+
+    def window(i: Column) -> Column:
+        own = [F.get("lines", i + j) for j in range(WINDOW_LINES)]
+        ends = F.get("starts", i).alias("place"), F.get("starts", i + WINDOW_LINES).alias("end")
+        return F.struct(*ends, *_two_hashes(*own), (F.concat(*own) == "").alias("blank"))
+
+    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
+    return cut.select("doc_id", "text_hash", F.inline(windows)).where("not blank").drop("blank")
+
+
+def _word_windows(source: DataFrame) -> DataFrame:
+    """Two hashes of the chosen runs of RUN_WORDS words, without the white space between them."""
+    hashes = F.transform(pieces(F.col("text")), lambda piece: F.xxhash64(F.btrim(piece, F.lit(_BLANK))))
+    cut = source.select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
+    cut = cut.where(F.size("hashes") >= PASSAGE_WORDS)
+    # Half of each hash gives way to the word's place, and the least of 2, 4, 8 and 16 neighbours is kept.
+    cut = cut.withColumn("least", F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-(1 << 32))) + i))
+    reach = 1
+    while reach < CHOICES:
+        cut = cut.withColumn("least", F.zip_with("least", F.slice("least", reach + 1, F.size("least")), lambda a, b: F.least(a, b)))
+        reach *= 2
+    chosen = F.array_distinct(F.slice("least", 1, F.size("hashes") - PASSAGE_WORDS + 1))
+
+    def window(key: Column) -> Column:
+        place = key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        return F.struct(place.alias("place"), (place + RUN_WORDS).alias("end"), *_two_hashes(F.slice("hashes", place + 1, RUN_WORDS)))
+
+    blank = F.xxhash64(F.array_repeat(F.xxhash64(F.lit("")), RUN_WORDS))
+    return cut.select("doc_id", "text_hash", F.inline(F.transform(chosen, window))).where(F.col("hash") != blank)
+
+
+def _two_hashes(*columns: Column) -> list[Column]:
+    return [F.xxhash64(*columns).alias("hash"), F.xxhash64(F.lit(1), *columns).alias("second_hash")]
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Removes every later occurrence of three consecutive lines from the texts of ``docs``.
+    """Removes every later occurrence of three consecutive lines, and of PASSAGE_WORDS words, from the
+    texts of ``docs``.
 
     A line that holds several sentences counts as several lines, so passages are found however they
-    are wrapped. Occurrences are ordered by id and place. Lines inside any later occurrence go, so
-    each removed line still stands at an earlier place. Lines may be of any length, so short menus and
+    are wrapped. Passages of PASSAGE_WORDS words are found wherever lines end; shorter ones
+    of RUN_WORDS words or more may be. Occurrences are ordered by id and place. What lies inside any
+    later occurrence goes, so all that is removed still stands at an earlier place. Lines may be of any length, so short menus and
     footers go too; only three blank lines are left alone, as are texts of fewer than three lines.
 
-    Returns every row and column of ``docs`` with the shortened text, and removed_lines (0 if none),
+    Returns every row and column of ``docs`` with the shortened text, and removed_lines (lines cut in
+    whole or in part, 0 if none),
     in place of a column of that name. Null texts stay null. Rows that repeat an id and a text count
     as one document.
 
-    Only the hashes of windows are shuffled to find the repeated ones. A second pass takes these
-    windows' places, and texts meet only the ranges to cut out of them. All these tables grow with
+    The windows are stored, and only their hashes are shuffled to find the repeated ones. Then texts meet only the ranges to cut out of them. All these tables grow with
     the corpus, so none is broadcast.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    counts = _windows(source).groupBy("hash").agg(F.count("*").alias("n"))
-    repeated = stored(counts.where("n > 1").select("hash"), "repeated-windows")
+    windows = stored(_line_windows(source).unionByName(_word_windows(source)), "windows")
+    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-windows")
     places = stored(
-        _windows(source)
-        .select("hash", "second_hash", F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "place").alias("at"))
-        .join(repeated.hint("merge"), "hash"),
+        windows.select("hash", "second_hash", F.struct("doc_id", "text_hash", "place").alias("at"), "end").join(repeated.hint("merge"), "hash"),
         "window-places",
     )
     firsts = stored(places.groupBy("hash", "second_hash").agg(F.min("at").alias("first")), "first-windows")
-    later = places.join(firsts, ["hash", "second_hash"]).where("at > first").select("at.*").distinct()
+    later = places.join(firsts, ["hash", "second_hash"]).where("at > first").select("at.*", "end")
 
-    by_text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
-    opens = F.coalesce(F.col("place") > F.lag("place").over(by_text) + WINDOW_LINES, F.lit(True))
+    by_text = Window.partitionBy("doc_id", "text_hash").orderBy("place", "end").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.col("place") > F.max("end").over(by_text), F.lit(True))
     ranges = (
-        later.withColumn("opens", opens.cast("int"))
-        .withColumn("range", F.sum("opens").over(by_text))
+        later.groupBy("doc_id", "text_hash", "place")
+        .agg(F.max("end").alias("end"))
+        .withColumn("opens", opens.cast("int"))
+        .withColumn("range", F.sum("opens").over(by_text.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "text_hash", "range")
-        .agg(F.min("place").alias("first"), (F.max("place") + WINDOW_LINES).alias("end"))
+        .agg(F.min("place").alias("first"), F.max("end").alias("end"))
         .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("_cuts"))
     )
     cuts = stored(ranges.select(F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), "_cuts"), "cuts")
 
     def kept(own: Column) -> Column:
-        """The lines between the ranges; ranges are few, and each line is copied once."""
+        """The text between the ranges; ranges are few, and each word is copied once."""
 
         def between(i: Column) -> Column:
             first = F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0))
@@ -79,10 +129,20 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_cuts")), between)), "")
 
     text = F.col(f"`{text_column}`")
-    # The lines are bound to a variable, so that they are cut once for all ranges of a text.
-    shortened = F.when(F.col("_cuts").isNull(), text).otherwise(F.transform(F.array(lines(text)), kept)[0])
-    removed = F.coalesce(F.aggregate("_cuts", F.lit(0), lambda n, cut: n + cut["end"] - cut["first"]), F.lit(0))
+    def lines_cut(own: Column) -> Column:
+        """Lines that the ranges touch; two ranges can touch the same line."""
+
+        def touched(i: Column) -> Column:
+            cut, before = F.get("_cuts", i), F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(1))
+            same_line = (i > 0) & ~F.exists(F.slice(own, before, cut["first"] - before + 1), _ends_line)
+            return F.size(F.filter(F.slice(own, cut["first"] + 1, cut["end"] - cut["first"] - 1), _ends_line)) + F.when(same_line, 0).otherwise(1)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size("_cuts") - 1), F.lit(0), lambda n, i: n + touched(i))
+
+    # The words are bound to a variable, so that they are cut once for all ranges of a text.
+    shortened = F.when(F.col("_cuts").isNull(), text).otherwise(F.transform(F.array(pieces(text)), kept)[0])
+    removed = F.when(F.col("_cuts").isNull(), 0).otherwise(F.transform(F.array(pieces(text)), lines_cut)[0])
     docs = docs.drop("removed_lines")
     joined = docs.join(cuts.hint("merge"), F.col(f"`{id_column}`").eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash")), "left")
     columns = [shortened.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, removed.alias("removed_lines"))
+    return joined.select(*columns, F.coalesce(removed, F.lit(0)).alias("removed_lines"))

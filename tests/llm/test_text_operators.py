@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geocurate.llm.components import connected_components
 from geocurate.llm.decontamination import find_contamination
-from geocurate.llm.line_dedup import WINDOW_LINES, remove_repeated_lines
+from geocurate.llm.line_dedup import CHOICES, PASSAGE_WORDS, RUN_WORDS, remove_repeated_lines
 from geocurate.llm.near_duplicates import near_duplicates
 from geocurate.llm.storage import stored
 from geocurate.llm.text_arrays import shingle_hashes, slices
@@ -181,21 +181,33 @@ def test_contamination_by_an_empty_benchmark(spark):
     assert sorted((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in find_contamination(docs, none).collect()) == [(1, 2, 0, False), (2, 0, 0, False)]
 
 
-def without_repeats(rows):
+def without_repeats(rows, word_hash):
     """Plain-Python removal of later windows; rows are (id, text) with distinct ids."""
-    cut = {i: re.split(r"(?<=\n)|(?<=[.!?] )", t) if t is not None else [] for i, t in rows}
     seen, result = set(), {}
-    for i in sorted(cut):
-        gone = set()
-        for p in range(len(cut[i]) - WINDOW_LINES + 1):
-            window = tuple(x.strip(" \t\r\n") for x in cut[i][p : p + WINDOW_LINES])
-            if not any(window):
-                continue
-            if window in seen:
-                gone.update(range(p, p + WINDOW_LINES))
-            seen.add(window)
-        result[i] = ("".join(x for p, x in enumerate(cut[i]) if p not in gone), len(gone))
-    return {i: (None if t is None else result[i][0], result[i][1]) for i, t in rows}
+    for i, text in sorted(rows):
+        lines = re.split(r"(?<=\n)|(?<=[.!?] )", text or "")
+        starts, words, gone = [0], [], set()
+        for line in lines:
+            words += re.split(r"(?<=[ \t\r])(?=[^ \t\r\n])", line)
+            starts.append(len(words))
+        bare = [w.strip(" \t\r\n") for w in words]
+        windows = [(starts[p], starts[p + 3], tuple(x.strip(" \t\r\n") for x in lines[p : p + 3])) for p in range(len(lines) - 2)]
+        order = [word_hash[w] >> 32 for w in bare]
+        chosen = {min(range(p, p + CHOICES), key=order.__getitem__) for p in range(len(words) - PASSAGE_WORDS + 1)}
+        windows += [(p, p + RUN_WORDS, ("run", *bare[p : p + RUN_WORDS])) for p in chosen if any(bare[p : p + RUN_WORDS])]
+        for first, end, window in sorted(windows):
+            if any(window):
+                gone.update(range(first, end) if window in seen else [])
+                seen.add(window)
+        touched = sum(any(p in gone for p in range(a, b)) for a, b in zip(starts, starts[1:]))
+        result[i] = (None if text is None else "".join(w for p, w in enumerate(words) if p not in gone), touched)
+    return result
+
+
+def word_hashes(spark, texts):
+    words = {w for t in texts for w in re.split(r"[ \t\r\n]+", t or "")} | {""}
+    frame = spark.createDataFrame([(w,) for w in words], "word string")
+    return {r[0]: r[1] for r in frame.select("word", F.xxhash64("word")).collect()}
 
 
 def test_repeated_lines_match_direct_removal(spark):
@@ -205,7 +217,7 @@ def test_repeated_lines_match_direct_removal(spark):
     docs += list(enumerate(ODD_TEXTS, 2 * 10**6))
     frame = spark.createDataFrame([(*d, "kept", 1) for d in docs], "doc_id long, text string, _cuts_ string, removed_lines int")
     found = remove_repeated_lines(frame).collect()
-    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == without_repeats(docs)
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == without_repeats(docs, word_hashes(spark, [t for _, t in docs]))
     assert len(found) == len(docs)
     assert sum(r.removed_lines for r in found) > 10
 
@@ -218,6 +230,16 @@ def test_a_footer_of_short_lines_stays_once(spark):
     assert found == {i: (t.replace(menu, "") if i else t, 3 if i else 0) for i, t in rows}
 
 
+def test_a_passage_within_one_sentence_is_found_anywhere(spark):
+    # Made-up texts without a sentence end; the shared words stand at another place in each.
+    rng = random.Random(3)
+    passage = " ".join(f"w{rng.randrange(900)}" for _ in range(PASSAGE_WORDS))
+    rows = [(i, " ".join([f"a{i}x{j}" for j in range(i)] + [passage] + [f"b{i}x{j}" for j in range(40)])) for i in range(60)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.removed_lines} == set(range(1, 60))
+    assert all(len(r.text.split()) <= r.doc_id + 40 + PASSAGE_WORDS - RUN_WORDS for r in found if r.doc_id)
+
+
 def test_repeated_rows_are_one_document(spark):
     text = "".join(f"Made-up line {i} of a text that comes twice.\n" for i in range(5))
     rows = [(1, text), (1, text), (2, text), (None, text), (None, text)]
