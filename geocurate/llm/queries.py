@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocurate.llm.alignment import align_tokenizers
 from geocurate.llm.decontamination import find_contamination
 from geocurate.llm.languages import label_languages, learn_languages
 from geocurate.llm.line_dedup import remove_repeated_lines
 from geocurate.llm.near_duplicates import near_duplicates
 from geocurate.llm.pieces import with_round_trip
 from geocurate.llm.quality import score_quality
+from geocurate.llm.simhash import simhash_groups
 from geocurate.llm.storage import new_folder
 from geocurate.llm.token_counts import count_tokens, lines_with_breaks
 from geocurate.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -114,3 +116,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = label_languages(docs, learn_languages(docs.where(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common the links are."""
+    docs = _table(spark, tables_dir, "documents")
+    return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))[0]
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints over three-word shingles differ in two bits at most."""
+    return simhash_groups(_table(spark, tables_dir, "documents"), shingle_words=3)
