@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ PASSAGE_WORDS = 50
 CHOICES = 16
 RUN_WORDS = PASSAGE_WORDS - CHOICES + 1
 # A line ends at a line feed, or within it at the end of a sentence. The ends stay with the words.
-_WORD_ENDS = r"(?<=\n)|(?<=[.!?] )|(?<=[ \t\r])(?=[^ \t\r\n])"
+_WORD_ENDS = r"(?<=[ \t\r\n])(?:(?=[^ \t\r\n])|(?<=\n)|(?<=[.!?] ))"
 _LINE_ENDS = ("\n", ". ", "! ", "? ")
 _BLANK = " \t\r\n"
 
@@ -29,52 +31,76 @@ def _ends_line(piece: Column) -> Column:
     return ends[0] | ends[1] | ends[2] | ends[3]
 
 
-def _line_windows(source: DataFrame) -> DataFrame:
-    """Two hashes of every three consecutive lines, without the white space around them."""
-    cut = source.select("doc_id", F.xxhash64("text").alias("text_hash"), pieces(F.col("text")).alias("pieces"))
-    size = F.size("pieces")
-    starts = F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | _ends_line(F.get("pieces", i - 1)))
-    cut = cut.where("pieces is not null").withColumn("starts", starts)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _line_windows(own: Column) -> Column:
+    """Every three consecutive lines of the given words, without the white space around each line."""
+    last_word = F.size(own) - 1
+    inner = F.array_compact(F.transform(own, lambda piece, i: F.when(_ends_line(piece) & (i < last_word), i + 1)))
+
+    def line_hash(starts: Column, i: Column) -> Column:
+        first = starts[i]
+        return F.xxhash64(F.btrim(F.array_join(F.slice(own, first + 1, starts[i + 1] - first), ""), F.lit(_BLANK)))
+
+    def windows(starts: Column, lines: Column) -> Column:
+        def window(i: Column) -> Column:
+            return _window(starts[i], starts[i + WINDOW_LINES], [lines[i + j] for j in range(WINDOW_LINES)])
+
+        found = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES), window)
+        blank = F.xxhash64(*[F.xxhash64(F.lit(""))] * WINDOW_LINES)
+        return F.when(F.size(lines) >= WINDOW_LINES, F.filter(found, lambda w: w["hash"] != blank)).otherwise(_none())
+
+    def with_lines(starts: Column) -> Column:
+        lines = F.transform(F.sequence(F.lit(0), F.size(starts) - 2), lambda i: line_hash(starts, i))
+        return _bound(lines, lambda found: windows(starts, found))
+
+    return _bound(F.concat(F.array(F.lit(0)), inner, F.array(F.size(own))), with_lines)
+
+
+def _word_windows(own: Column, only_spaces: Column) -> Column:
+    """The chosen runs of RUN_WORDS of the given words, without the white space between them.
+
+    ``only_spaces`` tells whether the text has no other white space than spaces and line feeds, which are
+    quickly removed.
+    """
+    half = RUN_WORDS // 2
 
-    def line(i: Column) -> Column:
-        first = F.get("starts", i)
-        return F.btrim(F.array_join(F.slice("pieces", first + 1, F.get("starts", i + 1) - first), ""), F.lit(_BLANK))
+    def windows(hashes: Column) -> Column:
+        # Half of each hash gives way to the word's place.
+        keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-(1 << 32))) + i)
 
-    cut = cut.withColumn("lines", F.transform(F.sequence(F.lit(0), F.size("starts") - 2), line))
-    last = F.size("lines") - WINDOW_LINES
+        def window(key: Column) -> Column:
+            place = key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+            # Each word is hashed once for both hashes of the run.
+            halves = F.array(F.xxhash64(F.slice(hashes, place + 1, half)), F.xxhash64(F.slice(hashes, place + 1 + half, RUN_WORDS - half)))
+            return _bound(halves, lambda parts: _window(place, place + RUN_WORDS, [parts]))
 
-    def window(i: Column) -> Column:
-        own = [F.get("lines", i + j) for j in range(WINDOW_LINES)]
-        ends = F.get("starts", i).alias("place"), F.get("starts", i + WINDOW_LINES).alias("end")
-        return F.struct(*ends, *_two_hashes(*own), (F.concat(*own) == "").alias("blank"))
+        least = _bound(_bound(keys, lambda k: _least_of_four(k, 1)), lambda k: _least_of_four(k, 4))
+        chosen = F.array_distinct(F.slice(least, 1, F.size(hashes) - PASSAGE_WORDS + 1))
+        blank = F.xxhash64(F.array(*[F.xxhash64(F.array_repeat(F.xxhash64(F.lit("")), n)) for n in (half, RUN_WORDS - half)]))
+        return F.filter(F.transform(chosen, window), lambda w: w["hash"] != blank)
 
-    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
-    return cut.select("doc_id", "text_hash", F.inline(windows)).where("not blank").drop("blank")
+    quick = F.transform(own, lambda piece: F.xxhash64(F.trim(F.replace(piece, F.lit("\n"), F.lit("")))))
+    hashes = F.when(only_spaces, quick).otherwise(F.transform(own, lambda piece: F.xxhash64(F.btrim(piece, F.lit(_BLANK)))))
+    return F.when(F.size(own) >= PASSAGE_WORDS, _bound(hashes, windows)).otherwise(_none())
 
 
-def _word_windows(source: DataFrame) -> DataFrame:
-    """Two hashes of the chosen runs of RUN_WORDS words, without the white space between them."""
-    hashes = F.transform(pieces(F.col("text")), lambda piece: F.xxhash64(F.btrim(piece, F.lit(_BLANK))))
-    cut = source.select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
-    cut = cut.where(F.size("hashes") >= PASSAGE_WORDS)
-    # Half of each hash gives way to the word's place, and the least of 2, 4, 8 and 16 neighbours is kept.
-    cut = cut.withColumn("least", F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-(1 << 32))) + i))
-    reach = 1
-    while reach < CHOICES:
-        cut = cut.withColumn("least", F.zip_with("least", F.slice("least", reach + 1, F.size("least")), lambda a, b: F.least(a, b)))
-        reach *= 2
-    chosen = F.array_distinct(F.slice("least", 1, F.size("hashes") - PASSAGE_WORDS + 1))
+def _least_of_four(values: Column, step: int) -> Column:
+    """For each value, the least of it and the next three that are ``step`` places apart; done with steps
+    of 1 and 4, that is the least of CHOICES neighbours."""
+    return F.transform(values, lambda own, i: F.least(own, *[F.get(values, i + step * j) for j in (1, 2, 3)]))
 
-    def window(key: Column) -> Column:
-        place = key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-        return F.struct(place.alias("place"), (place + RUN_WORDS).alias("end"), *_two_hashes(F.slice("hashes", place + 1, RUN_WORDS)))
 
-    blank = F.xxhash64(F.array_repeat(F.xxhash64(F.lit("")), RUN_WORDS))
-    return cut.select("doc_id", "text_hash", F.inline(F.transform(chosen, window))).where(F.col("hash") != blank)
+def _none() -> Column:
+    return F.array().cast("array<struct<place:int,end:int,hash:bigint,second_hash:int>>")
 
 
-def _two_hashes(*columns: Column) -> list[Column]:
-    return [F.xxhash64(*columns).alias("hash"), F.xxhash64(F.lit(1), *columns).alias("second_hash")]
+def _window(place: Column, end: Column, hashes: list[Column]) -> Column:
+    """A window with 96 bits of hashes, so that different windows are never taken for equal."""
+    return F.struct(place.alias("place"), end.alias("end"), F.xxhash64(*hashes).alias("hash"), F.hash(*hashes).alias("second_hash"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,10 +122,14 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     the corpus, so none is broadcast.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    windows = stored(_line_windows(source).unionByName(_word_windows(source)), "windows")
-    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-windows")
+    only_spaces = ~F.col("text").contains("\t") & ~F.col("text").contains("\r")
+    both = _bound(pieces(F.col("text")), lambda own: F.concat(_line_windows(own), _word_windows(own, only_spaces)))
+    texts = stored(source.select("doc_id", F.hash("text").alias("text_hash"), both.alias("windows")), "windows")
+    hashes = texts.select(F.explode("windows.hash").alias("hash"))
+    repeated = stored(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-windows")
+    windows = texts.select("doc_id", "text_hash", F.inline("windows"))
     places = stored(
-        windows.select("hash", "second_hash", F.struct("doc_id", "text_hash", "place").alias("at"), "end").join(repeated.hint("merge"), "hash"),
+        windows.join(repeated.hint("merge"), "hash").select("hash", "second_hash", F.struct("doc_id", "text_hash", "place").alias("at"), "end"),
         "window-places",
     )
     firsts = stored(places.groupBy("hash", "second_hash").agg(F.min("at").alias("first")), "first-windows")
@@ -143,6 +173,6 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     shortened = F.when(F.col("_cuts").isNull(), text).otherwise(F.transform(F.array(pieces(text)), kept)[0])
     removed = F.when(F.col("_cuts").isNull(), 0).otherwise(F.transform(F.array(pieces(text)), lines_cut)[0])
     docs = docs.drop("removed_lines")
-    joined = docs.join(cuts.hint("merge"), F.col(f"`{id_column}`").eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash")), "left")
+    joined = docs.join(cuts.hint("merge"), F.col(f"`{id_column}`").eqNullSafe(F.col("_cut_id")) & (F.hash(text) == F.col("_cut_hash")), "left")
     columns = [shortened.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, F.coalesce(removed, F.lit(0)).alias("removed_lines"))

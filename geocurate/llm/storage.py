@@ -12,6 +12,7 @@ from geocurate.session import checkpoint_root
 
 # Rows up to which a table of short rows (ids, hashes) may be broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -23,10 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet in the shared folder and reads it back.
 
     This ends the lineage, so a lost executor costs only the running step, and it gives a later
-    join a plain scan on this side, which lets adaptive execution split hot keys.
+    join a plain scan on this side, which lets adaptive execution split hot keys. The shuffle files of the
+    step are removed as soon as it is written.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
