@@ -335,8 +335,7 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         }
     )
     version.commit()
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
+    views.name_published_views(_warehouse(spark, tables_dir))
     written = {"registry": stored["registry_view"], "event": stored["event_view"], "active_map": stored["active_map_view"]}
     out = None
     for name, df in written.items():
@@ -367,9 +366,14 @@ def curate_changed_snapshot(spark: SparkSession, tables_dir: str, run_id: int |
 
 
 def rerun_after_stop(spark: SparkSession, tables_dir: str, run_id: int | None = None, as_of=None) -> DataFrame:
-    """Restarts or repeats a run: a completed run is returned as published, a stopped one is redone
-    in a fresh version (its partial folders are never committed, so never read)."""
-    return curate_changed_snapshot(spark, tables_dir, run_id, as_of)
+    """Restarts or repeats a run: a completed run is returned as published. A stopped one is redone in a
+    fresh version, what it left is removed, and its manifest row is added last."""
+    run_id = _latest_run_id(spark, tables_dir) if run_id is None else run_id
+    warehouse = _warehouse(spark, tables_dir)
+    warehouse.clean_up()
+    cleaned = curate_changed_snapshot(spark, tables_dir, run_id, as_of)
+    curate.add_to_run_history(warehouse, _manifest(spark, tables_dir), run_id)
+    return cleaned
 
 
 def curate_snapshot(spark: SparkSession, tables_dir: str, source: str | None = None, as_of=None) -> DataFrame:

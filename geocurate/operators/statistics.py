@@ -87,3 +87,35 @@ def analyze_table_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> Dat
         F.approx_count_distinct(value, rsd).alias("approx_distinct"),
     )
     return _with_empty_tables(found, tables)
+
+
+# Two to this power buckets in a stored sketch: errors stay below 5% at six standard deviations.
+SKETCH_SIZE = 14
+
+
+def column_sketches(tables: dict[str, DataFrame]) -> DataFrame:
+    """``layer, column_name, n_rows, n_null, sketch`` for every column, to be stored and added up later.
+
+    The sketch stands for the distinct values of a column in a few kilobytes, whatever their number.
+    """
+    cells = _long_form(tables)
+    # A leading byte keeps empty values, which sketches would leave out.
+    value = F.concat(F.lit(b"v"), F.coalesce(F.col("bytes"), F.col("text").cast("binary")))
+    found = cells.groupBy("layer", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(value.isNull(), F.lit(1))).alias("n_null"), F.hll_sketch_agg(value, F.lit(SKETCH_SIZE)).alias("sketch")
+    )
+    return _with_empty_tables(found, tables)
+
+
+def statistics_of_spans(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Statistics of the columns over spans of runs, from stored sketches alone.
+
+    ``sketches`` has the columns of :func:`column_sketches` and run, ``spans`` first_run and last_run. Returns
+    ``layer, column_name, first_run, last_run, n_rows, n_null, approx_distinct``, where a value that several
+    runs hold counts once.
+    """
+    within = F.col("run").between(F.col("first_run"), F.col("last_run"))
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.join(F.broadcast(spans), within).groupBy("layer", "column_name", "first_run", "last_run").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"), F.coalesce(distinct, F.lit(0)).cast("long").alias("approx_distinct")
+    )

@@ -31,8 +31,9 @@ from geocurate.operators.schema_check import require_valid_schemas, validate_lay
 from geocurate.operators.snapshots import resolve_lineage
 from geocurate.operators.statistics import analyze_table
 from geocurate.plans.publish import Warehouse
-from geocurate.plans.views import active_map_view, event_view, registry_view
+from geocurate.plans.views import active_map_view, event_view, name_published_views, registry_view
 from geocurate.schemas import POLYGON_LAYERS, SNAPSHOT_LAYERS
+from geocurate.session import path_exists
 from geocurate.sources.archive import archive_snapshot_layers, find_archived_layer
 from geocurate.sources.layers import load_stored_layer, read_layer, read_table
 
@@ -138,6 +139,7 @@ def curate_changed_snapshot(
     if run_id is not None:
         done = warehouse.find_commit(run_id, mode="full")
         if done is not None:
+            name_published_views(warehouse)
             return {name: warehouse.read(name, dict(done["tables"])) for name in done["tables"]}
 
     layers = {name: load_stored_layer(spark, snapshot_dir, name) for name in SNAPSHOT_LAYERS}
@@ -161,46 +163,48 @@ def publish_curated(
     Merges the polygon layers, writes the four audit reports and the malformed-shape quarantine (the
     shape reports come from one narrow shape-facts pass), cleans, collects column statistics,
     refreshes the three views and stamps the dashboard dates. Every table is written into a new
-    version folder and all of them become visible with one commit.
+    version folder and all of them become visible with one commit. The session can then read the three
+    views by name.
     """
-    version = warehouse.begin()
-    out: dict[str, DataFrame] = dict(version.write_many({name: loaded[name] for name in SNAPSHOT_LAYERS}))
-    register = out["process_register"]
-    merged = version.write("features_merged", merge_layers({n: out[n] for n in POLYGON_LAYERS}))
-    out["features_merged"] = merged
-    out.update(
-        version.write_many(
-            {
-                "shape_facts": shape_facts(merged),
-                "audit_inactive": audit_inactive(merged, register),
-                "audit_duplicates": audit_duplicates(merged),
-                "features": clean_features(merged, register),
-                "column_statistics": analyze_table({n: out[n] for n in POLYGON_LAYERS}),
-            }
+    with warehouse.begin() as version:
+        out: dict[str, DataFrame] = dict(version.write_many({name: loaded[name] for name in SNAPSHOT_LAYERS}))
+        register = out["process_register"]
+        merged = version.write("features_merged", merge_layers({n: out[n] for n in POLYGON_LAYERS}))
+        out["features_merged"] = merged
+        out.update(
+            version.write_many(
+                {
+                    "shape_facts": shape_facts(merged),
+                    "audit_inactive": audit_inactive(merged, register),
+                    "audit_duplicates": audit_duplicates(merged),
+                    "features": clean_features(merged, register),
+                    "column_statistics": analyze_table({n: out[n] for n in POLYGON_LAYERS}),
+                }
+            )
         )
-    )
-    facts = out["shape_facts"]
-    out.update(
-        version.write_many(
-            {
-                "audit_invalid_geometry": invalid_from_facts(facts),
-                "audit_dimensions": dimensions_from_facts(facts),
-                "quarantine": malformed_from_facts(facts),
-            }
+        facts = out["shape_facts"]
+        out.update(
+            version.write_many(
+                {
+                    "audit_invalid_geometry": invalid_from_facts(facts),
+                    "audit_dimensions": dimensions_from_facts(facts),
+                    "quarantine": malformed_from_facts(facts),
+                }
+            )
         )
-    )
-    cleaned = out["features"]
-    out.update(
-        version.write_many(
-            {
-                "registry_view": registry_view(register, out["process_person"], out["person"], cleaned),
-                "event_view": event_view(out["process_event"], register, event_type),
-                "active_map_view": active_map_view(cleaned),
-                "dashboard_metadata": stamp_metadata(dashboard_metadata, as_of),
-            }
+        cleaned = out["features"]
+        out.update(
+            version.write_many(
+                {
+                    "registry_view": registry_view(register, out["process_person"], out["person"], cleaned),
+                    "event_view": event_view(out["process_event"], register, event_type),
+                    "active_map_view": active_map_view(cleaned),
+                    "dashboard_metadata": stamp_metadata(dashboard_metadata, as_of),
+                }
+            )
         )
-    )
-    published = version.commit(run_id=run_id, mode="full")
+        published = version.commit(run_id=run_id, mode="full")
+    name_published_views(warehouse)
     if published != version.tables:
         # Another attempt at this run has committed first.
         return {name: warehouse.read(name, published) for name in published}
@@ -240,6 +244,7 @@ def curate_snapshot(
     recorded = warehouse.find_commit(run["run_id"], mode="record")
     if recorded is not None:
         _stamp(spark, snapshot_dir, warehouse, as_of)
+        add_to_run_history(warehouse, manifest, run["run_id"])
         return warehouse.read("run_record", dict(recorded["tables"]))
 
     n_clean = None
@@ -255,13 +260,19 @@ def curate_snapshot(
     )
     version.write("run_record", record)
     tables = version.commit(run_id=run["run_id"], mode="record")
-    own_row = manifest.where(F.col("run_id") == run["run_id"]).drop("run_id")
-    own_row.write.mode("overwrite").parquet(f"{warehouse.root}/run_history/run_id={run['run_id']}")
+    add_to_run_history(warehouse, manifest, run["run_id"])
     return warehouse.read("run_record", tables)
 
 
+def add_to_run_history(warehouse: Warehouse, manifest: DataFrame, run_id: int) -> None:
+    """Adds the manifest row of a finished run, unless an earlier attempt has."""
+    folder = f"{warehouse.root}/run_history/run_id={run_id}"
+    if not path_exists(warehouse.spark, f"{folder}/_SUCCESS"):
+        manifest.where(F.col("run_id") == run_id).drop("run_id").write.mode("overwrite").parquet(folder)
+
+
 def run_history(warehouse: Warehouse) -> DataFrame:
-    """The manifest row of every run that :func:`curate_snapshot` has finished."""
+    """The manifest row of every finished run."""
     return warehouse.spark.read.parquet(f"{warehouse.root}/run_history")
 
 

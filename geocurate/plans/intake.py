@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geocurate.operators.changes import feature_changes
 from geocurate.operators.merge import merge_layers
 from geocurate.operators.schema_check import validate_layer_schemas
-from geocurate.operators.snapshots import fingerprint_snapshot, resolve_lineage
+from geocurate.operators.snapshots import content_digest, resolve_lineage
 from geocurate.plans.curate import publish_curated
 from geocurate.plans.publish import Warehouse
 from geocurate.schemas import POLYGON_LAYERS, REQUIRED_COLUMNS, SNAPSHOT_LAYERS
@@ -38,10 +38,7 @@ def take_in_snapshot(
     history = spark.read.parquet(history_folder)
     required = {name: (required or REQUIRED_COLUMNS)[name] for name in SNAPSHOT_LAYERS}
     succeeded = validate_layer_schemas(spark, layers, required).where("not ok").isEmpty()
-    fingerprint = None
-    if succeeded:
-        by_layer = F.array_sort(F.collect_list(F.struct("layer", "fingerprint")))
-        fingerprint = fingerprint_snapshot(layers).agg(F.sha2(F.to_json(by_layer), 256)).first()[0]
+    fingerprint = content_digest(layers) if succeeded else None
     run = {
         "run_id": (history.agg(F.max("run_id")).first()[0] or 0) + 1,
         "source": source,

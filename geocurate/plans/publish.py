@@ -5,6 +5,9 @@ their names to their folders. Each commit is a file in a folder of its own, so c
 time neither meet nor overwrite each other. Readers resolve each table to its newest commit: the
 tables of one commit change together, and an attempt that stops before committing leaves folders
 that no reader opens. Of several commits of one run and mode, only the first counts.
+
+An attempt holds a lease from its start until it commits or fails: a file that it writes anew before and
+after each table. :meth:`Warehouse.clean_up` tells by it which folders a stopped attempt has left.
 """
 
 from __future__ import annotations
@@ -16,13 +19,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocurate.session import new_version_id, path_exists
+from geocurate.session import file_system, new_version_id, path_exists
 
 _COMMIT_SCHEMA = (
     "version_id string, committed_at timestamp, run_id long, mode string, tables map<string,string>"
 )
 
 
+# How long an attempt may be silent, that is, write one table, before it counts as stopped.
+LEASE = dt.timedelta(days=1)
+# Version folders made by this process; only these does it ever remove.
+_made: set[str] = set()
+
+
 class Warehouse:
     """A folder of versioned tables with an append-only commit log."""
 
@@ -30,12 +39,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_log = f"{self.root}/_commits"
+        self.leases = f"{self.root}/_leases"
+
+    def _log(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.commit_log):
+            return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commit_log)
 
     def _commits(self) -> DataFrame | None:
         """The commits that count, each with the tables it published."""
-        if not path_exists(self.spark, self.commit_log):
+        log = self._log()
+        if log is None:
             return None
-        log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commit_log)
         attempt = F.coalesce(F.concat(F.col("run_id").cast("string"), F.lit("/"), F.col("mode")), F.col("version_id"))
         first = F.min_by(F.struct("*"), F.struct("committed_at", "version_id")).alias("c")
         return log.groupBy(attempt.alias("attempt")).agg(first).select("c.*")
@@ -83,8 +98,33 @@ class Warehouse:
         return self.spark.read.parquet(tables[name])
 
     def begin(self) -> "Version":
+        """Starts a version; as a context manager, it gives up its lease when the block fails."""
         return Version(self, new_version_id())
 
+    def _entries(self, folder: str) -> list:
+        fs, path = file_system(self.spark, folder)
+        return list(fs.listStatus(path)) if fs.exists(path) else []
+
+    def clean_up(self, lease: dt.timedelta = LEASE) -> dict[str, bool]:
+        """Removes the folders that stopped attempts left, and returns whether each of them is gone.
+
+        Left behind is what no commit names and no attempt holds a lease for that it renewed within
+        ``lease``. Published tables stay, also those of earlier runs, and so does everything of an attempt
+        at work. A process removes only folders that it made itself; those of other processes are
+        returned with False, for whoever looks after the storage.
+        """
+        # In this order, so that an attempt that commits meanwhile is seen as at work or as committed.
+        found = [str(e.getPath().getName()) for e in self._entries(f"{self.root}/versions")]
+        oldest = (dt.datetime.now() - lease).timestamp() * 1000
+        at_work = {str(e.getPath().getName()) for e in self._entries(self.leases) if e.getModificationTime() >= oldest}
+        log = self._log()
+        committed = set() if log is None else {row[0] for row in log.select("version_id").collect()}
+        left = {f"{self.root}/versions/{v}": False for v in found if v not in at_work and v not in committed}
+        for folder in left.keys() & _made:
+            fs, path = file_system(self.spark, folder)
+            left[folder] = fs.delete(path, True)
+        return left
+
 
 class Version:
     """Tables staged for one commit."""
@@ -94,14 +134,37 @@ class Version:
         self.version_id = version_id
         self.folder = f"{warehouse.root}/versions/{version_id}"
         self.tables: dict[str, str] = {}
+        _made.add(self.folder)
+        self._renew_lease()
+
+    def __enter__(self) -> "Version":
+        return self
+
+    def __exit__(self, failure, *details) -> None:
+        if failure is not None:
+            self._end_lease()
+
+    def _renew_lease(self) -> None:
+        fs, path = file_system(self.warehouse.spark, f"{self.warehouse.leases}/{self.version_id}")
+        fs.create(path, True).close()
+
+    def _end_lease(self) -> None:
+        fs, path = file_system(self.warehouse.spark, f"{self.warehouse.leases}/{self.version_id}")
+        fs.delete(path, False)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Writes a table in full into this version and returns it read back from storage."""
         path = f"{self.folder}/{name}"
+        self._renew_lease()
         df.write.mode("overwrite").parquet(path)
+        self._renew_lease()
         self.tables[name] = path
         return self.warehouse.spark.read.parquet(path)
 
+    def include(self, name: str, path: str) -> None:
+        """Publishes under ``name`` a table that an earlier commit has stored, without writing it again."""
+        self.tables[name] = path
+
     def write_many(self, tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
         """Writes independent tables as concurrent Spark jobs; fails if any write fails.
 
@@ -122,4 +185,5 @@ class Version:
         spark = self.warehouse.spark
         folder = f"{self.warehouse.commit_log}/commit={self.version_id}"
         spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.parquet(folder)
+        self._end_lease()
         return dict(self.tables) if run_id is None else dict(self.warehouse.find_commit(run_id, mode)["tables"])

@@ -98,3 +98,9 @@ def open_published_views(warehouse) -> dict[str, DataFrame]:
     """The three published views by name, all as one run published them."""
     tables = warehouse.tables_published_together(PUBLISHED_VIEWS)
     return {name: warehouse.read(name, tables) for name in PUBLISHED_VIEWS}
+
+
+def name_published_views(warehouse) -> None:
+    """Lets the session read the three views by name as they were last published together."""
+    for name, view in open_published_views(warehouse).items():
+        view.createOrReplaceTempView(name)
