@@ -18,8 +18,8 @@ from geocurate.llm.storage import schema_with
 from geocurate.llm.text_arrays import WHITE_SPACE, Texts, slices, trigram_buckets, word_hashes, word_spans
 
 POOR, GOOD, ABSTAIN = 0, 1, 2
-# All but the last vote POOR or abstain; the last votes GOOD or abstains.
-LABELLERS = ("symbols", "capitals", "repeated words", "exclamation marks", "words without letters", "long words", "plain prose")
+# Each votes GOOD up to one share, POOR from a higher one on, and abstains between.
+LABELLERS = ("symbols", "capitals", "repeated words", "exclamation marks", "words without letters", "long words")
 BUCKET_BITS = 14
 # The last bucket holds the share of words that repeat the word before them.
 BUCKETS = (1 << BUCKET_BITS) + 1
@@ -67,30 +67,34 @@ def votes(texts: Texts) -> np.ndarray:
         (visible / words, 12, 25),
     )
     found = np.full((len(texts), len(LABELLERS)), ABSTAIN, dtype=np.int64)
-    plain = np.diff(rows) > 0
     for i, (share, good, poor) in enumerate(measures):
+        found[share <= good, i] = GOOD
         found[share >= poor, i] = POOR
-        plain &= share <= good
-    found[plain, -1] = GOOD
+    found[np.diff(rows) == 0] = ABSTAIN
     return found
 
 
-def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Chance that documents with each vote pattern are good.
+def label_model(patterns: np.ndarray, counts: np.ndarray, most_false: float = 0.001, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Weighs labellers that contradict each other, without knowing any true label.
 
     ``patterns`` has a row of votes for each distinct pattern, ``counts`` how many documents have it.
-    Each labeller is right with its own chance whenever it votes. These chances are estimated in turn
-    with the labels. A labeller counts as better than a guess, which settles which side is which, and
-    neither side is presumed to be more common, so a rare fault that only one labeller sees counts.
+    Expectation-maximisation estimates in turn the documents' labels, and how often each labeller casts each
+    vote on poor and on good documents. At the start, a document is poor if any labeller finds it so.
+
+    Returns the chance that documents with each pattern are good, and the shares of votes by
+    side (POOR, GOOD), labeller and vote. ``most_false`` bounds the share of good documents that a labeller
+    finds fault with, so a rare fault that only one labeller sees counts against the votes of all others.
     """
-    signs = (patterns == GOOD).astype(float) - (patterns == POOR)
+    cast = patterns[:, :, None] == np.arange(3)
     good = np.where((patterns == POOR).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
-        right = counts @ np.where(signs > 0, good[:, None], np.where(signs < 0, 1 - good[:, None], 0))
-        accuracy = np.clip((right + 9) / (counts @ np.abs(signs) + 10), 0.6, 0.999)
-        log_odds = signs @ np.log(accuracy / (1 - accuracy))
-        good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
-    return good
+        weights = np.stack([1 - good, good]) * counts
+        shares = (np.einsum("sp,plv->slv", weights, cast) + 0.1) / (weights.sum(axis=1)[:, None, None] + 0.3)
+        shares[GOOD, :, POOR] = np.minimum(shares[GOOD, :, POOR], most_false)
+        odds = np.einsum("plv,lv->p", cast, np.log(shares[GOOD] / shares[POOR]))
+        common = np.log((weights[GOOD].sum() + 1) / (weights[POOR].sum() + 1))
+        good = 1 / (1 + np.exp(-np.clip(odds + common, -30, 30)))
+    return good, shares
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +158,7 @@ def _scores(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 3000) -> DataFrame:
     """Adds quality_score (0 to 1) to every row of ``docs``; a score of 0.5 or more means good.
 
-    The votes of all documents are counted by pattern (3**7 at most), which is all that the label
+    The votes of all documents are counted by pattern (3**6 at most), which is all that the label
     model needs. The scorer is then trained on about ``training_rows`` documents, chosen by a hash
     of the whole row, and applied to all. A text that is null or only white space scores 0. An
     input column of the same name as the score is replaced; all others stay as they are.
@@ -167,7 +171,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int
         return docs.withColumn("quality_score", F.lit(None).cast("double"))
     codes, counts = (np.array(x, dtype=np.int64) for x in zip(*found))
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
-    label = dict(zip(codes.tolist(), label_model(patterns, counts.astype(float)).tolist()))
+    label = dict(zip(codes.tolist(), label_model(patterns, counts.astype(float))[0].tolist()))
 
     share = min(1.0, training_rows / counts.sum())
     place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map" not in kind]), F.lit(1 << 30))
@@ -179,6 +183,6 @@ def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int
     weights = fit_scorer(rows, buckets.flatten().to_numpy(), shares.flatten().to_numpy(), good)
 
     # The text goes to Python under its own name, beside every column it came with.
-    wide = docs.withColumnRenamed(text_column, "text") if text_column != "text" else docs
+    wide = docs.withColumnsRenamed({c: f"own {c}" for c in docs.columns}).withColumnRenamed(f"own {text_column}", "text")
     scored = wide.mapInArrow(_scores(weights), schema_with(wide, "quality_score", "double"))
-    return scored.withColumnRenamed("text", text_column) if text_column != "text" else scored
+    return scored.withColumnsRenamed({"text": text_column, **{f"own {c}": c for c in docs.columns if c != text_column}})
