@@ -2,8 +2,8 @@
 
 A fingerprint is cut into BLOCKS blocks of bits. Two fingerprints that differ in two bits differ in at
 most two blocks, so they agree in the others: only fingerprints with BLOCKS - 2 equal blocks are
-compared. Three blocks would do, but two in five billion documents would then share a block by chance far
-too often.
+compared. With three blocks one would have to be equal, which happens by chance far too often in a large
+corpus; with five, three have to be.
 """
 
 from __future__ import annotations
