@@ -454,6 +454,11 @@ def process_phase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phases.phase_history(read_table(spark, tables_dir, "process_event"), read_table(spark, tables_dir, "event_type"))
 
 
+def phase_counts_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many processes were in each phase at every month's end, as known today and as known then."""
+    return phases.phase_counts(read_table(spark, tables_dir, "process_event"), read_table(spark, tables_dir, "event_type"))
+
+
 def audit_broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids in the layers that lead to no register row, person or event type."""
     names = {name for layer, _, target in links.LINKS for name in (layer, target)}

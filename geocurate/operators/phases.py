@@ -65,7 +65,59 @@ def phase_history(process_event: DataFrame, event_type: DataFrame) -> DataFrame:
     )
 
 
-# The same result as a DuckDB SQL statement, for tests.
+def phase_counts(process_event: DataFrame, event_type: DataFrame) -> DataFrame:
+    """``month, phase, n_processes, n_known_then``: processes in each phase at every month's end.
+
+    A process is in the phase of its latest event by time, record time and code. n_processes looks at
+    all events up to the month's end, n_known_then only at those that were recorded by then; the two differ where
+    events were recorded late. Events whose code has no phase are left out.
+
+    Events are first reduced to the latest one per process and month, so a process with a large share of
+    them is no burden. From there on, only moves into and out of phases are counted and added up.
+    """
+    phases = event_type.where("phase is not null").select("event_code", "phase")
+    happened, recorded = F.trunc("event_ts", "month"), F.trunc("recorded_at", "month")
+    # An event counts from its own month on, and as known from when it has also been recorded.
+    views = F.array(
+        F.struct(F.lit(False).alias("known_then"), happened.alias("month")),
+        F.struct(F.lit(True).alias("known_then"), F.when(recorded.isNotNull(), F.greatest(happened, recorded)).alias("month")),
+    )
+    latest = (
+        process_event.where("event_ts is not null")
+        .join(phases, "event_code")
+        .select("process_id", F.struct("event_ts", "recorded_at", "event_code", "phase").alias("event"), F.inline(views))
+        .where("month is not null")
+        .groupBy("process_id", "known_then", "month")
+        .agg(F.max("event").alias("event"))
+    )
+    by_process = Window.partitionBy("process_id", "known_then").orderBy("month")
+    # An event recorded late never takes the place of a later one that was already known.
+    stays = latest.select(
+        "known_then", "month", F.max("event").over(by_process)["phase"].alias("phase"), F.lead("month").over(by_process).alias("next_month")
+    )
+    moves = (
+        stays.select("known_then", "phase", F.inline(F.array(F.struct("month", F.lit(1).alias("n")), F.struct(F.col("next_month").alias("month"), F.lit(-1).alias("n")))))
+        .where("month is not null")
+        .groupBy("phase", "month")
+        .agg(F.sum(F.when(~F.col("known_then"), F.col("n")).otherwise(0)).alias("n"), F.sum(F.when(F.col("known_then"), F.col("n")).otherwise(0)).alias("n_known"),
+             F.max(F.when(~F.col("known_then"), F.col("month"))).alias("event_month"))
+    )
+    # What is left has at most one row per phase and month, however many processes there are.
+    by_phase = Window.partitionBy("phase").orderBy("month")
+    end = F.max("event_month").over(Window.partitionBy(F.lit(0)))
+    next_move = F.add_months(F.lead("month").over(by_phase), -1)
+    spans = moves.select(
+        "phase", "month", end.alias("end"), F.least(end, next_move).alias("last_month"),
+        F.sum("n").over(by_phase).alias("n_processes"), F.sum("n_known").over(by_phase).alias("n_known_then"),
+    )
+    months = F.explode(F.sequence("month", "last_month", F.expr("interval 1 month")))
+    return (
+        spans.where("month <= end and (n_processes > 0 or n_known_then > 0)")
+        .select(months.alias("month"), "phase", "n_processes", "n_known_then")
+    )
+
+
+# The same results as DuckDB SQL statements, for tests. The second one looks at every event in every month.
 PHASE_HISTORY_SQL = """
 WITH ordered AS (
     SELECT e.process_id, t.phase, e.event_ts, e.recorded_at, e.event_code,
@@ -77,3 +129,24 @@ SELECT process_id, phase, event_ts AS start_ts,
        lead(event_ts) OVER (PARTITION BY process_id ORDER BY event_ts, recorded_at, event_code) AS end_ts
 FROM ordered WHERE earlier IS NULL OR earlier <> phase
 """
+
+PHASE_COUNTS_SQL = """
+WITH events AS (
+    SELECT e.process_id, t.phase, e.event_ts, e.recorded_at, e.event_code
+    FROM process_event e JOIN event_type t ON t.event_code = e.event_code
+    WHERE t.phase IS NOT NULL AND e.event_ts IS NOT NULL),
+months AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(event_ts)), date_trunc('month', max(event_ts)), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM events),
+seen AS (
+    SELECT m.month, e.*, e.recorded_at IS NOT NULL AND e.recorded_at < m.month + INTERVAL 1 MONTH AS known
+    FROM months m JOIN events e ON e.event_ts < m.month + INTERVAL 1 MONTH),
+ranked AS (
+    SELECT month, phase, known,
+           row_number() OVER (PARTITION BY month, process_id ORDER BY event_ts DESC, recorded_at DESC NULLS LAST, event_code DESC) AS place,
+           row_number() OVER (PARTITION BY month, process_id, known ORDER BY event_ts DESC, recorded_at DESC NULLS LAST, event_code DESC) AS known_place
+    FROM seen)
+SELECT month, phase, count(*) FILTER (WHERE place = 1) AS n_processes, count(*) FILTER (WHERE known AND known_place = 1) AS n_known_then
+FROM ranked WHERE place = 1 OR (known AND known_place = 1)
+GROUP BY month, phase
+"""

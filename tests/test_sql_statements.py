@@ -14,7 +14,7 @@ from geocurate.operators.inactive import AUDIT_INACTIVE_SQL, DROP_INACTIVE_SQL,
 from geocurate.operators.links import BROKEN_LINKS_SQL
 from geocurate.operators.merge import MERGED_ROWS_SQL
 from geocurate.operators.metadata import STAMP_METADATA_SQL
-from geocurate.operators.phases import PHASE_HISTORY_SQL
+from geocurate.operators.phases import PHASE_COUNTS_SQL, PHASE_HISTORY_SQL
 from geocurate.operators.snapshots import DETECT_CHANGES_SQL, LOCATE_RUN_DATA_SQL, RESOLVE_LINEAGE_SQL, SNAPSHOT_RUN_SUMMARY_SQL
 from geocurate.plans.reports import PERSON_PORTFOLIOS_SQL
 from geocurate.plans.views import EVENT_VIEW_SQL
@@ -31,6 +31,7 @@ CASES = {
     "inactive_process_summary": (jobs.inactive_process_summary, INACTIVE_PROCESS_SUMMARY_SQL),
     "audit_broken_links": (jobs.audit_broken_links, BROKEN_LINKS_SQL),
     "process_phase_history": (jobs.process_phase_history, PHASE_HISTORY_SQL),
+    "phase_counts_over_time": (jobs.phase_counts_over_time, PHASE_COUNTS_SQL),
     "audit_dimensions": (jobs.audit_dimensions, AUDIT_DIMENSIONS_SQL),
     "detect_changes": (jobs.detect_changes, DETECT_CHANGES_SQL),
     "resolve_lineage": (jobs.resolve_lineage, RESOLVE_LINEAGE_SQL),
