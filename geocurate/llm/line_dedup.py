@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocurate.llm.storage import stored
+from geocurate.llm.passages import windows_of_texts
+from geocurate.llm.storage import schema_with, stored
 
-WINDOW_LINES = 3
-# Of CHOICES neighbouring words, the one with the smallest hash starts a window of RUN_WORDS words.
-# So equal runs of PASSAGE_WORDS words have a window in common, wherever they stand.
-PASSAGE_WORDS = 50
-CHOICES = 16
-RUN_WORDS = PASSAGE_WORDS - CHOICES + 1
 # A line ends at a line feed, or within it at the end of a sentence. The ends stay with the words.
 _WORD_ENDS = r"(?<=[ \t\r\n])(?:(?=[^ \t\r\n])|(?<=\n)|(?<=[.!?] ))"
 _LINE_ENDS = ("\n", ". ", "! ", "? ")
-_BLANK = " \t\r\n"
 
 
 def pieces(text: Column) -> Column:
@@ -31,78 +23,6 @@ def _ends_line(piece: Column) -> Column:
     return ends[0] | ends[1] | ends[2] | ends[3]
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is worked out once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _line_windows(own: Column) -> Column:
-    """Every three consecutive lines of the given words, without the white space around each line."""
-    last_word = F.size(own) - 1
-    inner = F.array_compact(F.transform(own, lambda piece, i: F.when(_ends_line(piece) & (i < last_word), i + 1)))
-
-    def line_hash(starts: Column, i: Column) -> Column:
-        first = starts[i]
-        return F.xxhash64(F.btrim(F.array_join(F.slice(own, first + 1, starts[i + 1] - first), ""), F.lit(_BLANK)))
-
-    def windows(starts: Column, lines: Column) -> Column:
-        def window(i: Column) -> Column:
-            return _window(starts[i], starts[i + WINDOW_LINES], [lines[i + j] for j in range(WINDOW_LINES)])
-
-        found = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW_LINES), window)
-        blank = F.xxhash64(*[F.xxhash64(F.lit(""))] * WINDOW_LINES)
-        return F.when(F.size(lines) >= WINDOW_LINES, F.filter(found, lambda w: w["hash"] != blank)).otherwise(_none())
-
-    def with_lines(starts: Column) -> Column:
-        lines = F.transform(F.sequence(F.lit(0), F.size(starts) - 2), lambda i: line_hash(starts, i))
-        return _bound(lines, lambda found: windows(starts, found))
-
-    return _bound(F.concat(F.array(F.lit(0)), inner, F.array(F.size(own))), with_lines)
-
-
-def _word_windows(own: Column, only_spaces: Column) -> Column:
-    """The chosen runs of RUN_WORDS of the given words, without the white space between them.
-
-    ``only_spaces`` tells whether the text has no other white space than spaces and line feeds, which are
-    quickly removed.
-    """
-    half = RUN_WORDS // 2
-
-    def windows(hashes: Column) -> Column:
-        # Half of each hash gives way to the word's place.
-        keys = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-(1 << 32))) + i)
-
-        def window(key: Column) -> Column:
-            place = key.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-            # Each word is hashed once for both hashes of the run.
-            halves = F.array(F.xxhash64(F.slice(hashes, place + 1, half)), F.xxhash64(F.slice(hashes, place + 1 + half, RUN_WORDS - half)))
-            return _bound(halves, lambda parts: _window(place, place + RUN_WORDS, [parts]))
-
-        least = _bound(_bound(keys, lambda k: _least_of_four(k, 1)), lambda k: _least_of_four(k, 4))
-        chosen = F.array_distinct(F.slice(least, 1, F.size(hashes) - PASSAGE_WORDS + 1))
-        blank = F.xxhash64(F.array(*[F.xxhash64(F.array_repeat(F.xxhash64(F.lit("")), n)) for n in (half, RUN_WORDS - half)]))
-        return F.filter(F.transform(chosen, window), lambda w: w["hash"] != blank)
-
-    quick = F.transform(own, lambda piece: F.xxhash64(F.trim(F.replace(piece, F.lit("\n"), F.lit("")))))
-    hashes = F.when(only_spaces, quick).otherwise(F.transform(own, lambda piece: F.xxhash64(F.btrim(piece, F.lit(_BLANK)))))
-    return F.when(F.size(own) >= PASSAGE_WORDS, _bound(hashes, windows)).otherwise(_none())
-
-
-def _least_of_four(values: Column, step: int) -> Column:
-    """For each value, the least of it and the next three that are ``step`` places apart; done with steps
-    of 1 and 4, that is the least of CHOICES neighbours."""
-    return F.transform(values, lambda own, i: F.least(own, *[F.get(values, i + step * j) for j in (1, 2, 3)]))
-
-
-def _none() -> Column:
-    return F.array().cast("array<struct<place:int,end:int,hash:bigint,second_hash:int>>")
-
-
-def _window(place: Column, end: Column, hashes: list[Column]) -> Column:
-    """A window with 96 bits of hashes, so that different windows are never taken for equal."""
-    return F.struct(place.alias("place"), end.alias("end"), F.xxhash64(*hashes).alias("hash"), F.hash(*hashes).alias("second_hash"))
-
-
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Removes every later occurrence of three consecutive lines, and of PASSAGE_WORDS words, from the
     texts of ``docs``.
@@ -118,13 +38,14 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     in place of a column of that name. Null texts stay null. Rows that repeat an id and a text count
     as one document.
 
-    The windows are stored, and only their hashes are shuffled to find the repeated ones. Then texts meet only the ranges to cut out of them. All these tables grow with
-    the corpus, so none is broadcast.
+    The windows are found with NumPy, a slice of texts at a time, and stored; only their hashes are
+    shuffled to find the repeated ones. Then texts meet only the ranges to cut out of them. All these
+    tables grow with the corpus, so none is broadcast.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    only_spaces = ~F.col("text").contains("\t") & ~F.col("text").contains("\r")
-    both = _bound(pieces(F.col("text")), lambda own: F.concat(_line_windows(own), _word_windows(own, only_spaces)))
-    texts = stored(source.select("doc_id", F.hash("text").alias("text_hash"), both.alias("windows")), "windows")
+    texts = source.select("doc_id", F.hash("text").alias("text_hash"), "text")
+    kind = "array<struct<place:int,end:int,hash:bigint,second_hash:int>>"
+    texts = stored(texts.mapInArrow(windows_of_texts, schema_with(texts.drop("text"), "windows", kind)), "windows")
     hashes = texts.select(F.explode("windows.hash").alias("hash"))
     repeated = stored(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-windows")
     windows = texts.select("doc_id", "text_hash", F.inline("windows"))

@@ -1,0 +1,130 @@
+"""Windows of lines and of words of many texts at once, by which repeated passages are found."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+
+from geocurate.llm.text_arrays import Texts, mixed, slices, word_hashes
+
+WINDOW_LINES = 3
+# Of CHOICES neighbouring words, the one with the smallest hash starts a window of RUN_WORDS words.
+# So equal runs of PASSAGE_WORDS words have a window in common, wherever they stand.
+PASSAGE_WORDS = 50
+CHOICES = 16
+RUN_WORDS = PASSAGE_WORDS - CHOICES + 1
+
+_BLANK = np.isin(np.arange(256), list(b" \t\r\n"))
+_STOP = np.isin(np.arange(256), list(b".!?"))
+_PLACE = np.int64((1 << 32) - 1)
+WINDOW_TYPE = pa.struct([("place", pa.int32()), ("end", pa.int32()), ("hash", pa.int64()), ("second_hash", pa.int32())])
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start byte of each word, whether it starts a line, and for each row the index of its first word.
+
+    A word keeps the white space after it. A line ends at a line feed or after the end of a sentence, and
+    a text that ends with a line has an empty one after it.
+    """
+    data, offsets = texts.data, texts.offsets
+    n, rows = len(data), len(texts)
+    blank = _BLANK[data]
+    ends_line = np.zeros(n + 1, dtype=bool)
+    ends_line[2:] = (data[1:] == 32) & _STOP[data[:-1]]
+    ends_line[offsets[offsets < n] + 1] = False
+    ends_line[1:] |= data == 10
+    inner = np.zeros(n + 1, dtype=bool)
+    inner[1:n] = blank[:-1] & (~blank[1:] | ends_line[1:n])
+    inner[offsets] = False
+
+    # Each row gets one place more than it has bytes, for the empty line at its end.
+    inside = np.flatnonzero(inner)
+    closed = np.flatnonzero((np.diff(offsets) > 0) & ends_line[offsets[1:]])
+    marks = np.zeros(n + rows + 1, dtype=bool)
+    marks[offsets[:-1] + np.arange(rows)] = True
+    marks[inside + np.searchsorted(offsets, inside, side="right") - 1] = True
+    marks[offsets[closed + 1] + closed] = True
+    marked = np.flatnonzero(marks)
+    first = np.searchsorted(marked, offsets + np.arange(rows + 1))
+    starts = marked - np.repeat(np.arange(rows), np.diff(first))
+    opens_line = ends_line[starts]
+    opens_line[first[:-1]] = True
+    return starts, opens_line, first
+
+
+def _bare_hashes(texts: Texts, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each span between ``starts``, without the white space around it."""
+    ends = np.append(starts[1:], len(texts.data))
+    filled = np.flatnonzero(~_BLANK[texts.data])
+    left, right = np.searchsorted(filled, starts), np.searchsorted(filled, ends)
+    some = left < right
+    bare_starts, bare_ends = starts.copy(), starts.copy()
+    bare_starts[some], bare_ends[some] = filled[left[some]], filled[right[some] - 1] + 1
+    return word_hashes(texts, bare_starts, bare_ends), bare_starts, bare_ends
+
+
+def _window_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """96 bits of hashes of the ``size`` hashes from each place on, so that different windows are never taken for equal."""
+    found = []
+    for seed in (size, size + 1000):
+        factors = mixed(np.arange(1, size + 1, dtype=np.uint64) + np.uint64(seed << 20)) | np.uint64(1)
+        total = np.full(len(at), seed, dtype=np.uint64)
+        for j in range(size):
+            total += hashes[at + j] * factors[j]
+        found.append(mixed(total))
+    return found[0].view(np.int64), (found[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _chosen_words(texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The words that start a window of words."""
+    n = len(hashes)
+    _, examples, which = np.unique(hashes, return_index=True, return_inverse=True)
+    data = texts.data.tobytes()
+    spread = np.array([xxhash.xxh64_intdigest(data[a:b], 42) for a, b in zip(starts[examples].tolist(), ends[examples].tolist())], dtype=np.uint64)
+    # Half of each hash gives way to the word's place.
+    least = (spread.view(np.int64)[which] & ~_PLACE) + np.arange(n)
+    step = 1
+    while step < CHOICES:
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        step *= 2
+    whole = np.arange(n) + PASSAGE_WORDS <= np.repeat(first[1:], np.diff(first))
+    return np.unique(least[whole] & _PLACE)
+
+
+def _windows(texts: Texts) -> pa.Array:
+    """For each text, its windows of lines and of words; those of nothing but white space are left out."""
+    starts, opens_line, first = _words(texts)
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
+
+    lines = np.flatnonzero(opens_line)
+    line_hashes, line_starts, line_ends = _bare_hashes(texts, starts[lines])
+    filled = np.concatenate([[0], np.cumsum(line_ends > line_starts)])
+    at = np.arange(max(0, len(lines) - WINDOW_LINES + 1))
+    at = at[(row[lines[at]] == row[lines[at + WINDOW_LINES - 1]]) & (filled[at + WINDOW_LINES] > filled[at])]
+    line_windows = (lines[at], np.append(lines, len(starts))[at + WINDOW_LINES], *_window_hashes(line_hashes, at, WINDOW_LINES))
+
+    hashes, word_starts, word_ends = _bare_hashes(texts, starts)
+    filled = np.concatenate([[0], np.cumsum(word_ends > word_starts)])
+    at = _chosen_words(texts, hashes, word_starts, word_ends, first)
+    at = at[filled[at + RUN_WORDS] > filled[at]]
+    word_windows = (at, at + RUN_WORDS, *_window_hashes(hashes, at, RUN_WORDS))
+
+    place, end, hashed, second = (np.concatenate(pair) for pair in zip(line_windows, word_windows))
+    order = np.argsort(place, kind="stable")
+    place, end = place[order], end[order]
+    before = first[:-1][row[place]]
+    values = [(place - before).astype(np.int32), (end - before).astype(np.int32), hashed[order], second[order]]
+    offsets = np.searchsorted(place, first).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(v) for v in values], fields=list(WINDOW_TYPE)))
+
+
+def windows_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the column ``text`` by ``windows``, the last column: place and end, counted in words, and hashes."""
+    for batch in batches:
+        others = batch.drop_columns(["text"])
+        for start, stop, texts in slices(batch.column("text")):
+            kept = others.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([*kept.columns, _windows(texts)], names=[*kept.schema.names, "windows"])

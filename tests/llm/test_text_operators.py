@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from geocurate.llm.components import connected_components
 from geocurate.llm.decontamination import find_contamination
-from geocurate.llm.line_dedup import CHOICES, PASSAGE_WORDS, RUN_WORDS, remove_repeated_lines
+from geocurate.llm.line_dedup import remove_repeated_lines
 from geocurate.llm.near_duplicates import near_duplicates
+from geocurate.llm.passages import CHOICES, PASSAGE_WORDS, RUN_WORDS
 from geocurate.llm.storage import stored
 from geocurate.llm.text_arrays import shingle_hashes, slices
 from tests.conftest import tables
