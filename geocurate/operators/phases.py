@@ -95,12 +95,17 @@ def phase_counts(process_event: DataFrame, event_type: DataFrame) -> DataFrame:
     stays = latest.select(
         "known_then", "month", F.max("event").over(by_process)["phase"].alias("phase"), F.lead("month").over(by_process).alias("next_month")
     )
+    enters = F.struct("month", F.lit(1).alias("n"))
+    leaves = F.struct(F.col("next_month").alias("month"), F.lit(-1).alias("n"))
     moves = (
-        stays.select("known_then", "phase", F.inline(F.array(F.struct("month", F.lit(1).alias("n")), F.struct(F.col("next_month").alias("month"), F.lit(-1).alias("n")))))
+        stays.select("known_then", "phase", F.inline(F.array(enters, leaves)))
         .where("month is not null")
         .groupBy("phase", "month")
-        .agg(F.sum(F.when(~F.col("known_then"), F.col("n")).otherwise(0)).alias("n"), F.sum(F.when(F.col("known_then"), F.col("n")).otherwise(0)).alias("n_known"),
-             F.max(F.when(~F.col("known_then"), F.col("month"))).alias("event_month"))
+        .agg(
+            F.sum(F.when(F.col("known_then"), 0).otherwise(F.col("n"))).alias("n"),
+            F.sum(F.when(F.col("known_then"), F.col("n")).otherwise(0)).alias("n_known"),
+            F.max(F.when(~F.col("known_then"), F.col("month"))).alias("event_month"),
+        )
     )
     # What is left has at most one row per phase and month, however many processes there are.
     by_phase = Window.partitionBy("phase").orderBy("month")
