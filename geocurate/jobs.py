@@ -26,6 +26,7 @@ from geocurate.operators import (
     statistics,
 )
 from geocurate.plans import curate, reports, views
+from geocurate.plans.planner_statistics import refresh_planner_statistics as renew_planner_statistics
 from geocurate.plans.publish import Warehouse
 from geocurate.schemas import POLYGON_LAYERS, SNAPSHOT_LAYERS
 from geocurate.session import input_tag, warehouse_root
@@ -365,6 +366,15 @@ def curate_changed_snapshot(spark: SparkSession, tables_dir: str, run_id: int |
     return tables["features"]
 
 
+def refresh_planner_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curates the latest run unless that is done, then renews the planner's statistics of its nine layers
+    and of the cleaned table, which queries find as ``cleaned``."""
+    curate_changed_snapshot(spark, tables_dir)
+    published = _warehouse(spark, tables_dir).tables_published_together((*SNAPSHOT_LAYERS, "features"))
+    tables = {name: published[name] for name in SNAPSHOT_LAYERS} | {"cleaned": published["features"]}
+    return renew_planner_statistics(spark, f"curated_{input_tag(tables_dir)}", tables)
+
+
 def rerun_after_stop(spark: SparkSession, tables_dir: str, run_id: int | None = None, as_of=None) -> DataFrame:
     """Restarts or repeats a run: a completed run is returned as published. A stopped one is redone in a
     fresh version, what it left is removed, and its manifest row is added last."""
