@@ -3,6 +3,7 @@
 import pytest
 
 from geocurate import jobs
+from geocurate.operators import duplicates, inactive
 from tests.conftest import tables
 
 READ_ONLY_JOBS = [
@@ -73,3 +74,33 @@ def test_global_window_would_be_caught(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     windows = [line for line in _plan(df).splitlines() if "Window [" in line]
     assert windows and not any(_is_partitioned_window(line) for line in windows)
+
+
+@pytest.mark.parametrize("name", ["audit_inactive", "drop_inactive", "duplicate_removals"])
+def test_the_small_side_of_a_join_is_not_multiplied(spark, name):
+    # Spark broadcasts it by its size before any multiplication, whole, to the driver and every executor.
+    plan = getattr(jobs, name)(spark, tables("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan, plan
+
+
+def test_rows_of_one_process_are_split_among_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    features = spark.range(0, 50000, 1, 8).selectExpr(
+        "'active' AS layer", "id AS source_oid", "if(id % 10 < 8, 'busy', string(id)) AS process_id", "0.0 * id AS area_ha", "if(id >= 0, X'00', NULL) AS shape"
+    )
+    register = spark.range(0, 50000, 3).selectExpr("string(id) AS process_id", "'S' AS active_flag", "1 AS request_type_id")
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for found, n_rows in ((inactive.drop_inactive(features, register), 3334), (duplicates.duplicate_removals(features), 39999)):
+            assert len(found.collect()) == n_rows
+            assert "skew=true" in _plan(found)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
