@@ -100,3 +100,17 @@ def test_history_gives_every_snapshot_back(spark, tmp_path):
     assert len(found) == len(expected) and set(found) == expected
     for number, rows in snapshots.items():
         assert sorted(map(repr, map(tuple, rows_as_of(history, number).collect()))) == sorted(map(repr, set(rows)))
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_known_rows_are_neither_stored_nor_joined_twice(spark, fresh_warehouse, monkeypatch, few):
+    monkeypatch.setattr(row_archive, "FEW_DIGESTS", few)
+    archive = Warehouse(spark, f"{fresh_warehouse}/rows-{few}")
+    snapshots = {1: [(1, "a"), (1, "a"), (2, None)], 2: [(1, "a"), (3, "c"), (3, "c"), (4, "d")], 3: [(4, "d"), (2, None), (2, None)]}
+    frames = {n: spark.createDataFrame(rows, "id long, name string") for n, rows in snapshots.items()}
+    assert [archive_rows(archive, n, {"areas": df})["areas"] for n, df in frames.items()] == [2, 2, 0]
+    assert sum("areas-rows-" in name for name in archive.current_tables()) == 2
+    for n, df in frames.items():
+        found = read_archived_rows(archive, n, "areas")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(snapshots[n], key=str)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
