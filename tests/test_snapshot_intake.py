@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geocurate import jobs
+from geocurate.operators import overlaps
 from geocurate.operators.changes import feature_changes
 from geocurate.operators.overlaps import offered_area_conflicts
 from geocurate.plans.intake import archived_feature_changes, restore_archived_run, take_in_snapshot
@@ -100,3 +101,9 @@ def test_views_are_read_from_one_run(spark, fresh_warehouse):
     sums = facts.agg(F.count("*"), F.sum("n_events"), F.sum("n_map_polygons")).first()
     assert tuple(sums) == (views["registry_view"].count(), views["event_view"].agg(F.sum("n_events")).first()[0], views["active_map_view"].count())
     assert facts.where("not is_active and n_map_polygons > 0").isEmpty()
+
+
+def test_polygons_are_placed_only_on_levels_with_partners(spark):
+    polygon = spark.createDataFrame([(1, [0.01, 0.01, 0.11, 0.11])], "source_oid long, bounds array<double>")
+    placed = overlaps._with_cells(overlaps._with_level(polygon), "offered", "active", [-5, -1])
+    assert sorted((r["level"], r["larger"]) for r in placed.collect()) == [(-3, "offered"), (-1, "active")]
